@@ -132,8 +132,7 @@ FROM date_dim d LEFT JOIN (SELECT date_id, count(*) AS n FROM fact GROUP BY date
 
 DATE_DIM_SQL = with_staged("SELECT * FROM date_dim")
 
-USER_DIM_SQL = with_staged(
-    """
+USER_DIM_BODY_SQL = """
 SELECT md5(CAST(user_id AS VARCHAR) || '|' || strftime(signup_ts, '%Y-%m-%d %H:%M:%S')
            || CASE WHEN epoch_us(signup_ts) % 1000000 = 0 THEN ''
                    ELSE '.' || rtrim(lpad(CAST(((epoch_us(signup_ts) % 1000000) + 1000000) % 1000000 AS VARCHAR), 6, '0'), '0')
@@ -144,14 +143,15 @@ SELECT md5(CAST(user_id AS VARCHAR) || '|' || strftime(signup_ts, '%Y-%m-%d %H:%
        true AS is_current
 FROM stg_users
 """
-)
 
-CONTENT_DIM_SQL = with_staged(
-    """
+USER_DIM_SQL = with_staged(USER_DIM_BODY_SQL)
+
+CONTENT_DIM_BODY_SQL = """
 SELECT content_id, content_title, publish_ts, content_type AS content_type_id, author_id, content_url
 FROM stg_content
 """
-)
+
+CONTENT_DIM_SQL = with_staged(CONTENT_DIM_BODY_SQL)
 
 # Title case: capitalise each run of letters and digits after '_' becomes a space.
 CONTENT_TYPE_LABEL_SQL = (
@@ -159,33 +159,48 @@ CONTENT_TYPE_LABEL_SQL = (
     "'[\\p{{L}}\\p{{N}}]+|[^\\p{{L}}\\p{{N}}]+'), lambda x: upper(x[1]) || lower(x[2:])), '')"
 )
 
-CONTENT_TYPE_DIM_SQL = with_staged(
-    f"""
+CONTENT_TYPE_DIM_BODY_SQL = f"""
 SELECT content_type AS content_type_id, content_type,
        {CONTENT_TYPE_LABEL_SQL.format(c='content_type')} AS content_type_desc
 FROM (SELECT DISTINCT content_type FROM stg_content WHERE content_type IS NOT NULL)
 """
-)
 
-PLATFORM_DIM_SQL = with_staged(
-    """
+CONTENT_TYPE_DIM_SQL = with_staged(CONTENT_TYPE_DIM_BODY_SQL)
+
+PLATFORM_DIM_BODY_SQL = """
 SELECT platform_type AS platform_id, platform_type, platform_type AS platform_desc
 FROM (SELECT DISTINCT platform_type FROM stg_sessions WHERE platform_type IS NOT NULL)
 """
-)
 
-GEO_DIM_SQL = with_staged(
-    """
+PLATFORM_DIM_SQL = with_staged(PLATFORM_DIM_BODY_SQL)
+
+GEO_DIM_BODY_SQL = """
 SELECT md5(coalesce(country, '') || '|' || coalesce(state_province, '') || '|' || coalesce(city, '')) AS geo_id,
        country, state_province, city
 FROM (SELECT DISTINCT country, state_province, city FROM stg_sessions WHERE country IS NOT NULL)
 """
-)
 
-CATEGORY_DIM_SQL = with_staged(
+GEO_DIM_SQL = with_staged(GEO_DIM_BODY_SQL)
+
+CATEGORY_DIM_BODY_SQL = (
     "SELECT category_id, category_name, category_level, parent_category_id, category_desc FROM stg_categories"
 )
 
+CATEGORY_DIM_SQL = with_staged(CATEGORY_DIM_BODY_SQL)
+
 CONTENT_CATEGORY_BRIDGE_SQL = with_staged("SELECT * FROM stg_tags")
 
 CATEGORY_CLOSURE_BRIDGE_SQL = with_staged("SELECT * FROM closure", CLOSURE_CTES)
+
+# Every mart as a named CTE, for reference SQL that reads several marts.
+MART_CTES = f"""
+user_dim AS ({USER_DIM_BODY_SQL}),
+content_dim AS ({CONTENT_DIM_BODY_SQL}),
+content_type_dim AS ({CONTENT_TYPE_DIM_BODY_SQL}),
+platform_dim AS ({PLATFORM_DIM_BODY_SQL}),
+geo_dim AS ({GEO_DIM_BODY_SQL}),
+category_dim AS ({CATEGORY_DIM_BODY_SQL}),
+content_category_bridge AS (SELECT * FROM stg_tags),
+category_closure_bridge AS (SELECT * FROM closure),
+user_content_interaction_fact AS (SELECT * FROM fact)
+"""
