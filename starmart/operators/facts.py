@@ -104,7 +104,7 @@ def merge_upsert(target: DataFrame, delta: DataFrame, key: str = KEY) -> DataFra
     return kept.unionByName(delta.select(*target.columns))
 
 
-def _null_safe_grain_join(left: DataFrame, keys: DataFrame) -> Column:
+def grain_match(left: DataFrame, keys: DataFrame) -> Column:
     return (
         (left["user_id"] == keys["k_user_id"])
         & left["session_id"].eqNullSafe(keys["k_session_id"])
@@ -123,12 +123,12 @@ def touched_grain(events: DataFrame) -> DataFrame:
 
 def events_of_keys(events: DataFrame, keys: DataFrame) -> DataFrame:
     """All events whose grain key is among ``keys`` (NULL session matches NULL)."""
-    return events.join(keys, _null_safe_grain_join(events, keys), "left_semi")
+    return events.join(keys, grain_match(events, keys), "left_semi")
 
 
 def drop_keys(fact: DataFrame, keys: DataFrame) -> DataFrame:
     """Fact rows whose grain key is not among ``keys`` (NULL session matches NULL)."""
-    return fact.join(keys, _null_safe_grain_join(fact, keys), "left_anti")
+    return fact.join(keys, grain_match(fact, keys), "left_anti")
 
 
 def incremental_fact(
