@@ -200,7 +200,10 @@ def quality_report(models: dict[str, DataFrame], checks=WAREHOUSE_CHECKS) -> Dat
 
 def enforce_gate(report: DataFrame, report_path: str | None = None) -> list:
     """Collect the (small) report and raise if any check has failures."""
-    rows = report.collect()
+    return raise_on_failures(report.collect(), report_path)
+
+
+def raise_on_failures(rows: list, report_path: str | None = None) -> list:
     failed = [r for r in rows if r["failures"] and r["failures"] > 0]
     if failed:
         raise QualityGateFailed(failed, report_path)

@@ -22,11 +22,15 @@ from starmart.sources.tables import read_table
 class Warehouse:
     """Raw tables of one folder, staged, plus the marts built from them."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str | None = None, raw_tables: dict | None = None):
+        """Read raw tables from ``base_dir``, or take them ready-made from ``raw_tables``."""
         self.spark = configure(spark)
         self.base_dir = base_dir
+        self.raw_tables = raw_tables
 
     def raw(self, name: str) -> DataFrame:
+        if self.raw_tables is not None:
+            return self.raw_tables[name]
         return read_table(self.spark, self.base_dir, name)
 
     def staged(self, name: str) -> DataFrame:
