@@ -533,3 +533,34 @@ SELECT DISTINCT * FROM (
 """,
     CLOSURE_CTES,
 )
+
+
+# -- approximate and sampled analyses -----------------------------------------------------
+
+
+def approx_daily_unique_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    from starmart.operators import approx
+
+    return approx.approx_daily_unique_users(Warehouse(spark, base_dir).events)
+
+
+def approx_time_spent_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    from starmart.operators import approx
+
+    w = Warehouse(spark, base_dir)
+    return approx.approx_time_spent_quantiles(w.fact, w.content)
+
+
+def approx_heavy_hitter_content(spark: SparkSession, base_dir: str) -> DataFrame:
+    from starmart.operators import approx
+
+    return approx.approx_heavy_hitter_content(Warehouse(spark, base_dir).events)
+
+
+def sample_interactions_stratified(
+    spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42
+) -> DataFrame:
+    from starmart.operators import approx
+
+    w = Warehouse(spark, base_dir)
+    return approx.sample_interactions_stratified(w.fact, w.content, fraction, seed)
