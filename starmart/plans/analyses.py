@@ -564,3 +564,27 @@ def sample_interactions_stratified(
 
     w = Warehouse(spark, base_dir)
     return approx.sample_interactions_stratified(w.fact, w.content, fraction, seed)
+
+
+def similar_content_by_tags(spark: SparkSession, base_dir: str, top: int = 5) -> DataFrame:
+    from starmart.operators.similarity import similar_content_by_tags as similar
+
+    return similar(Warehouse(spark, base_dir).rollup, top)
+
+
+SIMILAR_CONTENT_BY_TAGS_SQL = with_staged(
+    """
+SELECT content_id, rank, similar_content_id, similarity, shared FROM (
+    SELECT a.content_id, b.content_id AS similar_content_id,
+           count(*) AS shared,
+           count(*) / (max(sa.n) + max(sb.n) - count(*)) AS similarity,
+           CAST(row_number() OVER (PARTITION BY a.content_id
+                ORDER BY count(*) / (max(sa.n) + max(sb.n) - count(*)) DESC, b.content_id) AS INTEGER) AS rank
+    FROM rollup a JOIN rollup b ON a.ancestor_category_id = b.ancestor_category_id AND a.content_id <> b.content_id
+    JOIN (SELECT content_id, count(*) AS n FROM rollup GROUP BY 1) sa ON sa.content_id = a.content_id
+    JOIN (SELECT content_id, count(*) AS n FROM rollup GROUP BY 1) sb ON sb.content_id = b.content_id
+    GROUP BY a.content_id, b.content_id
+) WHERE rank <= 5
+""",
+    CLOSURE_CTES,
+)

@@ -38,3 +38,9 @@ CASES = [
 def test_analysis_matches_reference_sql(spark, data_root, job, sql, folder):
     base = f"{data_root}/{folder}"
     assert_matches(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_similar_content_matches_brute_force(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    assert_matches(an.similar_content_by_tags(spark, base), base, an.SIMILAR_CONTENT_BY_TAGS_SQL)
