@@ -31,3 +31,30 @@ def scan_table(spark: SparkSession, path: str) -> DataFrame:
     """Read any stored table (a model's output or its own earlier result)."""
     configure(spark)
     return spark.read.parquet(path)
+
+
+def ensure_tables(spark: SparkSession, location: str, database: str = "raw", specs=None) -> list[str]:
+    """Create the raw namespace and its empty typed tables, if they are missing.
+
+    Existing tables are left as they are (never migrated). Returns the
+    qualified table names.
+    """
+    from starmart.sources.schemas import RAW_TABLES
+
+    configure(spark)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    names = []
+    for spec in specs or RAW_TABLES:
+        cols = ", ".join(f"{n} {t.simpleString()}" for n, t, _ in spec.columns)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {database}.{spec.name} ({cols}) USING parquet "
+            f"LOCATION '{location.rstrip('/')}/{spec.name}'"
+        )
+        names.append(f"{database}.{spec.name}")
+    return names
+
+
+def materialize_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a model by name without storing it."""
+    df.createOrReplaceTempView(name)
+    return df
