@@ -372,40 +372,59 @@ def daily_engagement_mart(date_dim: DataFrame, fact: DataFrame, stg_users: DataF
     )
 
 
-def rolling_active_users(active: DataFrame, days: int) -> DataFrame:
-    """Exact distinct users active within the last ``days`` days, per day with a change.
+ROLLING_WINDOWS = (("dau", 1), ("wau", 7), ("mau", 30))
 
-    ``active`` holds distinct (user_id, date) pairs. A user counts for day D when
-    one of its active days lies in [D - days + 1, D]; those days form one
+
+def rolling_active_deltas(active: DataFrame, windows=ROLLING_WINDOWS) -> DataFrame:
+    """Per day and window length: change in the number of users active within it.
+
+    ``active`` holds distinct (user_id, date) pairs. A user counts for day D
+    when one of its active days lies in [D - days + 1, D]; those days form one
     interval per active day, cut short by the user's next active day, so each
     user adds +1 where an interval opens and -1 where it closes, and a running
-    sum over the calendar gives the count. No user's days are ever gathered.
+    sum over the calendar gives the exact count. A user's active days are at
+    most the calendar's length, so ordering them per user is a small window,
+    and all window lengths share that one pass.
     """
     nxt = Window.partitionBy("user_id").orderBy("date")
-    spans = active.withColumn("next_date", F.lead("date").over(nxt)).select(
-        "date",
-        F.least(F.date_add("date", days), F.coalesce("next_date", F.date_add("date", days))).alias("end"),
+    spans = active.withColumn("next_date", F.lead("date").over(nxt))
+    marks = spans.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(name).alias("w"), F.col("date").alias("at"), F.lit(1).alias("delta"))
+                    for name, _ in windows
+                ],
+                *[
+                    F.struct(
+                        F.lit(name).alias("w"),
+                        F.least(F.date_add("date", days), F.coalesce("next_date", F.date_add("date", days))).alias("at"),
+                        F.lit(-1).alias("delta"),
+                    )
+                    for name, days in windows
+                ],
+            )
+        ).alias("m")
+    ).select("m.*")
+    return (
+        marks.groupBy(F.col("at").alias("date"))
+        .pivot("w", [name for name, _ in windows])
+        .agg(F.sum("delta"))
     )
-    opens = spans.groupBy("date").agg(F.count(F.lit(1)).alias("delta"))
-    closes = spans.groupBy(F.col("end").alias("date")).agg((-F.count(F.lit(1))).alias("delta"))
-    return opens.unionByName(closes).groupBy("date").agg(F.sum("delta").alias("delta"))
 
 
 def active_users_rolling(date_dim: DataFrame, fact: DataFrame) -> DataFrame:
     active = fact.select("user_id", date_from_key("date_id").alias("date")).distinct()
-    calendar = date_dim.select("date_id", "date")
+    deltas = rolling_active_deltas(active)
     # The calendar has one row per day: a single ordered window over it is small.
     running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    out = calendar
-    for name, days in (("dau", 1), ("wau", 7), ("mau", 30)):
-        deltas = rolling_active_users(active, days).withColumnRenamed("delta", f"d_{name}")
-        out = out.join(deltas, "date", "left")
+    out = date_dim.select("date_id", "date").join(deltas, "date", "left")
     return out.select(
         "date_id",
         "date",
         *[
-            F.sum(F.coalesce(F.col(f"d_{n}"), F.lit(0))).over(running).cast("bigint").alias(n)
-            for n in ("dau", "wau", "mau")
+            F.sum(F.coalesce(F.col(n), F.lit(0))).over(running).cast("bigint").alias(n)
+            for n, _ in ROLLING_WINDOWS
         ],
     )
 
