@@ -23,7 +23,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw table from ``base_dir`` with its declared column types."""
     configure(spark)
     spec: TableSpec = ALL_TABLES[name]
-    df = spark.read.parquet(table_path(base_dir, name))
+    # The declared schema spares Spark from reading file footers to infer one.
+    df = spark.read.schema(spec.schema).parquet(table_path(base_dir, name))
     return df.select(*[F.col(c).cast(t).alias(c) for c, t, _ in spec.columns])
 
 
