@@ -210,6 +210,26 @@ def raise_on_failures(rows: list, report_path: str | None = None) -> list:
     return rows
 
 
+class ConstraintViolation(RuntimeError):
+    pass
+
+
+def enforce_constraints(df: DataFrame, spec) -> None:
+    """Raise when a table breaks its NOT NULL columns or its primary key.
+
+    One aggregate counts the NULLs of every required column; one grouped
+    count finds repeated keys. Nothing but the counts reaches the driver.
+    """
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in spec.required]).first()
+    broken = {c: counts[c] for c in spec.required if counts[c]}
+    if spec.primary_key:
+        repeated = check_unique(df, spec.primary_key).agg(F.count(F.lit(1)).alias("n")).first()["n"]
+        if repeated:
+            broken[f"{spec.primary_key} (repeated values)"] = repeated
+    if broken:
+        raise ConstraintViolation(f"{spec.name} breaks its constraints: {broken}")
+
+
 # -- raw and integrity reports ---------------------------------------------------------------
 
 NULLABLE_RAW = {

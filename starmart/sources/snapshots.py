@@ -34,7 +34,7 @@ class SnapshotStore:
         self._fs = self._Path(self.root).getFileSystem(self._conf)
 
     # -- file system helpers -------------------------------------------------
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
         return self._fs.exists(self._Path(path))
 
     def _write_text(self, path: str, text: str, overwrite: bool = False) -> None:
@@ -67,7 +67,7 @@ class SnapshotStore:
 
     def is_complete(self, folder: str) -> bool:
         """A folder written by a Spark job that committed (it holds _SUCCESS)."""
-        return self._exists(f"{folder}/_SUCCESS")
+        return self.exists(f"{folder}/_SUCCESS")
 
     # -- manifests -------------------------------------------------------------
     def latest_sequence(self) -> int:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import ingest
 from starmart.sources.csv_io import read_csv, write_csv
@@ -85,3 +86,32 @@ def test_quarantine_reasons_for_planted_lines(spark):
         10: "duplicate_key",
         12: "field_count",
     }
+
+
+def _write_drop(spark, data_root, drop_id, folder):
+    lines = spark.read.parquet(f"{data_root}/sf0.01/csv_lines.parquet").where(f"drop_id = '{drop_id}'")
+    for r in lines.groupBy("file_name").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("rows")
+    ).collect():
+        with open(folder / r["file_name"], "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(x["line"] for x in r["rows"]) + "\n")
+
+
+def test_folder_load_publishes_all_six_tables_or_none(spark, data_root, tmp_path):
+    good = tmp_path / "good"
+    good.mkdir()
+    _write_drop(spark, data_root, "drop_2026-06-01_9e3779b1", good)
+    counts = ingest.load_raw_folder(spark, str(good), store_root=str(tmp_path / "store"))
+    expected = {
+        r["table_name"]: r["row_count"]
+        for r in ingest.load_raw_snapshot(spark, f"{data_root}/sf0.01").where("drop_id = 'drop_2026-06-01_9e3779b1'").collect()
+    }
+    assert counts == expected
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    for drop in ("drop_2026-06-02_3c6ef362", "drop_2026-06-03_daa66d13"):
+        bad = tmp_path / drop
+        bad.mkdir()
+        _write_drop(spark, data_root, drop, bad)
+        with pytest.raises(Exception):
+            ingest.load_raw_folder(spark, str(bad), store_root=str(tmp_path / "store"))
+        assert store.latest_sequence() == 1
