@@ -7,9 +7,12 @@ DataFrame; parameters have the defaults a report would use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.operators import approx
 from starmart.operators import engagement as eng
 from starmart.operators import hierarchy
+from starmart.operators.similarity import similar_content_by_tags as similar_sets
 from starmart.plans.inputs import Warehouse
 from starmart.plans.marts import CONTENT_TYPE_LABEL_SQL, write_mart
 from starmart.plans.staging_sql import CLOSURE_CTES, with_staged
@@ -109,8 +112,6 @@ def daily_engagement_mart(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def signup_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     w = Warehouse(spark, base_dir)
     bounds = w.date_dim.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
     if bounds["lo"] is None:
@@ -539,37 +540,27 @@ SELECT DISTINCT * FROM (
 
 
 def approx_daily_unique_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    from starmart.operators import approx
-
     return approx.approx_daily_unique_users(Warehouse(spark, base_dir).events)
 
 
 def approx_time_spent_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    from starmart.operators import approx
-
     w = Warehouse(spark, base_dir)
     return approx.approx_time_spent_quantiles(w.fact, w.content)
 
 
 def approx_heavy_hitter_content(spark: SparkSession, base_dir: str) -> DataFrame:
-    from starmart.operators import approx
-
     return approx.approx_heavy_hitter_content(Warehouse(spark, base_dir).events)
 
 
 def sample_interactions_stratified(
     spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
-    from starmart.operators import approx
-
     w = Warehouse(spark, base_dir)
     return approx.sample_interactions_stratified(w.fact, w.content, fraction, seed)
 
 
 def similar_content_by_tags(spark: SparkSession, base_dir: str, top: int = 5) -> DataFrame:
-    from starmart.operators.similarity import similar_content_by_tags as similar
-
-    return similar(Warehouse(spark, base_dir).rollup, top)
+    return similar_sets(Warehouse(spark, base_dir).rollup, top)
 
 
 SIMILAR_CONTENT_BY_TAGS_SQL = with_staged(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.session import configure
-from starmart.sources.schemas import ALL_TABLES, TableSpec
+from starmart.sources.schemas import ALL_TABLES, RAW_TABLES, TableSpec
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -40,8 +40,6 @@ def ensure_tables(spark: SparkSession, location: str, database: str = "raw", spe
     Existing tables are left as they are (never migrated). Returns the
     qualified table names.
     """
-    from starmart.sources.schemas import RAW_TABLES
-
     configure(spark)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     names = []
