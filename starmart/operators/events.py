@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.pairs import CHUNK_SIZE, pairs_within_groups
 from starmart.sources.schemas import USER_CONTENT_EVENTS
 
 
@@ -121,19 +122,17 @@ def next_content_transitions(fact: DataFrame) -> DataFrame:
     )
 
 
-def coview_pairs(fact: DataFrame, top: int = 100) -> DataFrame:
+def coview_pairs(fact: DataFrame, top: int = 100, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """The most frequent pairs of items consumed in the same visit.
 
-    Pairs are formed within a visit only, from its distinct items; the top
-    pairs are taken with a per-partition top-N before one small final sort.
+    Pairs are formed within each visit from its distinct items, with large
+    visits split into blocks across tasks; the top pairs are taken with a
+    per-partition top-N before one small final sort.
     """
-    items = fact.where(F.col("session_id").isNotNull()).select("session_id", "content_id").distinct()
-    a = items.select("session_id", F.col("content_id").alias("content_a"))
-    b = items.select("session_id", F.col("content_id").alias("content_b"))
+    items = fact.where(F.col("session_id").isNotNull()).select("session_id", "content_id")
     pairs = (
-        a.join(b, "session_id")
-        .where(F.col("content_a") < F.col("content_b"))
-        .groupBy("content_a", "content_b")
+        pairs_within_groups(items, "session_id", "content_id", chunk_size)
+        .groupBy(F.col("a").alias("content_a"), F.col("b").alias("content_b"))
         .agg(F.count(F.lit(1)).alias("sessions"))
     )
     best = pairs.orderBy(F.col("sessions").desc(), "content_a", "content_b").limit(top)

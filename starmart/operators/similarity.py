@@ -2,7 +2,8 @@
 
 Many items share exactly the same set of categories, so the sets are
 compared once per distinct set, not once per item: items are grouped by
-their set, pairs of distinct sets that share a category are scored, and each
+their set, pairs of distinct sets that share a category are counted (a
+category holding many sets is split into blocks across tasks), and each
 set keeps only the six smallest item ids of every neighbouring set (six, so
 that an item can skip itself). Per set, the best six (similarity, item)
 candidates are kept, and each item takes its set's list without itself. The
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.pairs import CHUNK_SIZE, pairs_within_groups
+
 TOP = 5
 
 
@@ -23,7 +26,7 @@ def _smallest(df: DataFrame, group: list[str], order: list, k: int) -> DataFrame
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 
 
-def similar_content_by_tags(rollup: DataFrame, top: int = TOP) -> DataFrame:
+def similar_content_by_tags(rollup: DataFrame, top: int = TOP, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     sets = rollup.groupBy("content_id").agg(
         F.array_sort(F.collect_set("ancestor_category_id")).alias("cats")
     )
@@ -31,12 +34,20 @@ def similar_content_by_tags(rollup: DataFrame, top: int = TOP) -> DataFrame:
     set_sizes = keyed.select("set_id", "cats").dropDuplicates(["set_id"]).select(
         "set_id", F.size("cats").alias("size"), F.explode("cats").alias("category_id")
     )
-    a = set_sizes.select(F.col("set_id").alias("set_a"), F.col("size").alias("size_a"), "category_id")
-    b = set_sizes.select(F.col("set_id").alias("set_b"), F.col("size").alias("size_b"), "category_id")
-    pairs = (
-        a.join(b, "category_id")
-        .groupBy("set_a", "set_b", "size_a", "size_b")
+    sizes = set_sizes.select("set_id", "size").distinct()
+    shared = (
+        pairs_within_groups(set_sizes, "category_id", "set_id", chunk_size)
+        .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    both_ways = shared.select(F.col("a").alias("set_a"), F.col("b").alias("set_b"), "shared").unionByName(
+        shared.select(F.col("b").alias("set_a"), F.col("a").alias("set_b"), "shared")
+    )
+    same = sizes.select(F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"), F.col("size").alias("shared"))
+    pairs = (
+        both_ways.unionByName(same)
+        .join(sizes.select(F.col("set_id").alias("set_a"), F.col("size").alias("size_a")), "set_a")
+        .join(sizes.select(F.col("set_id").alias("set_b"), F.col("size").alias("size_b")), "set_b")
         .withColumn(
             "similarity",
             F.col("shared").cast("double") / (F.col("size_a") + F.col("size_b") - F.col("shared")).cast("double"),

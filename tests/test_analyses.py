@@ -44,3 +44,12 @@ def test_analysis_matches_reference_sql(spark, data_root, job, sql, folder):
 def test_similar_content_matches_brute_force(spark, data_root, folder):
     base = f"{data_root}/{folder}"
     assert_matches(an.similar_content_by_tags(spark, base), base, an.SIMILAR_CONTENT_BY_TAGS_SQL)
+
+
+def test_similar_content_with_small_blocks_matches_brute_force(spark, data_root):
+    from starmart.operators.similarity import similar_content_by_tags
+    from starmart.plans.inputs import Warehouse
+
+    base = f"{data_root}/sf0.1"
+    df = similar_content_by_tags(Warehouse(spark, base).rollup, 5, chunk_size=3)
+    assert_matches(df, base, an.SIMILAR_CONTENT_BY_TAGS_SQL)

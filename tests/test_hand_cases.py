@@ -172,3 +172,20 @@ def test_each_check_kind_fails_on_planted_faults(spark):
     assert report == {"not_null": 2, "unique": 2, "relationships": 2}
     with pytest.raises(quality.QualityGateFailed):
         quality.enforce_gate(quality.quality_report({"child": child, "parent": parent}, checks))
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 3, 1000])
+def test_blocked_pairs_equal_all_pairs(spark, chunk):
+    from itertools import combinations
+
+    from starmart.operators.pairs import pairs_within_groups
+
+    # Made-up groups: one large group, small ones, a repeated member and a singleton.
+    rows = [("g1", i) for i in range(23)] + [("g2", 5), ("g2", 7), ("g2", 7), ("g3", 1)]
+    df = spark.createDataFrame(rows, "g string, item long")
+    got = sorted(tuple(r) for r in pairs_within_groups(df, "g", "item", chunk).collect())
+    groups = {}
+    for g, i in rows:
+        groups.setdefault(g, set()).add(i)
+    want = sorted((g, a, b) for g, items in groups.items() for a, b in combinations(sorted(items), 2))
+    assert got == want

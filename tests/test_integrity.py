@@ -28,3 +28,11 @@ def test_quality_report_has_all_declared_checks(spark, data_root):
     kinds = [r["check_name"] for r in rows]
     assert len(rows) == 64
     assert (kinds.count("not_null"), kinds.count("unique"), kinds.count("relationships")) == (35, 14, 15)
+
+
+def test_coview_with_small_blocks_matches_reference_sql(spark, data_root):
+    from starmart.operators.events import coview_pairs
+    from starmart.plans.inputs import Warehouse
+
+    base = f"{data_root}/sf0.01"
+    assert_matches(coview_pairs(Warehouse(spark, base).fact, 100, chunk_size=2), base, ig.COVIEW_PAIRS_SQL)
