@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import checkpoint_root
+
 
 class HierarchyCycleError(RuntimeError):
     """Following parent links returned to a node already on the chain."""
@@ -54,6 +56,7 @@ def category_closure(
     that returns to its own start is a cycle and raises ``HierarchyCycleError``;
     every node starts a chain, so every cycle is found within its length.
     """
+    checkpoint_root(nodes.sparkSession)
     links = parent_links(nodes, id_col, parent_col).checkpoint()
     frontier = (
         nodes.select(F.col(id_col).alias("ancestor"))
@@ -123,6 +126,7 @@ def cycle_members(nodes: DataFrame, id_col: str = "category_id", parent_col: str
     Chains that reach a known cycle member are dropped, so the walk ends after
     the longest acyclic chain or the longest cycle, whichever is longer.
     """
+    checkpoint_root(nodes.sparkSession)
     links = parent_links(nodes, id_col, parent_col).checkpoint()
     frontier = (
         nodes.select(F.col(id_col).alias("ancestor"))
