@@ -131,28 +131,45 @@ def drop_keys(fact: DataFrame, keys: DataFrame) -> DataFrame:
     return fact.join(keys, grain_match(fact, keys), "left_anti")
 
 
-def incremental_fact(
-    events: DataFrame, target: DataFrame, mode: str, since=None
-) -> DataFrame:
-    """One incremental run over ``events`` against the stored ``target``.
+MATCH_RULES = {"replace": "content_session_id", "recompute": "content_session_id", "arrival": "grain"}
+
+
+def incremental_delta(events: DataFrame, target: DataFrame, mode: str, since=None) -> DataFrame:
+    """The fact rows one incremental run writes: the aggregates of the touched keys.
 
     ``mode`` is required: ``replace``, ``recompute`` or ``arrival`` (see the
     module docstring). For ``arrival``, ``since`` is the arrival time from which
-    rows are new.
+    rows are new. Which stored rows a delta row replaces is ``MATCH_RULES[mode]``.
     """
     if mode == "replace":
         mark = high_watermark(target)
-        delta = interaction_fact(filter_after_watermark(events, "event_ts", mark))
-        return merge_upsert(target, delta)
+        return interaction_fact(filter_after_watermark(events, "event_ts", mark))
     if mode == "recompute":
         mark = high_watermark(target)
         keys = touched_grain(filter_after_watermark(events, "event_ts", mark))
-        delta = interaction_fact(events_of_keys(events, keys))
-        return merge_upsert(target, delta)
+        return interaction_fact(events_of_keys(events, keys))
     if mode == "arrival":
         if since is None:
             raise ValueError("mode 'arrival' needs the arrival time 'since'")
         keys = touched_grain(events.where(F.col("ingested_ts") >= F.lit(since)))
-        delta = interaction_fact(events_of_keys(events, keys))
-        return drop_keys(target, keys).unionByName(delta.select(*target.columns))
+        return interaction_fact(events_of_keys(events, keys))
     raise ValueError(f"unknown mode {mode!r}; use 'replace', 'recompute' or 'arrival'")
+
+
+def apply_delta(target: DataFrame, delta: DataFrame, rule: str) -> DataFrame:
+    """The fact after ``delta`` replaced its matching rows of ``target``.
+
+    ``content_session_id``: rows with the same non-NULL key are replaced and a
+    NULL key never matches. ``grain``: rows with the same (user, session,
+    content) are replaced, a NULL session matching a NULL session.
+    """
+    if rule == "content_session_id":
+        return merge_upsert(target, delta)
+    if rule == "grain":
+        return drop_keys(target, touched_grain(delta)).unionByName(delta.select(*target.columns))
+    raise ValueError(f"unknown match rule {rule!r}")
+
+
+def incremental_fact(events: DataFrame, target: DataFrame, mode: str, since=None) -> DataFrame:
+    """One incremental run over ``events`` against ``target``: the whole fact after it."""
+    return apply_delta(target, incremental_delta(events, target, mode, since), MATCH_RULES[mode])

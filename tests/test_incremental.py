@@ -110,3 +110,17 @@ def test_partitioned_fact_moves_rows_out_of_old_days(spark, data_root):
     out = inc.fact_partitioned_write(spark, f"{data_root}/sf0.01")
     dup = out.groupBy("user_id", "session_id", "content_id").count().where(F.col("count") > 1)
     assert dup.count() == 0
+
+
+@pytest.mark.parametrize("job", [inc.incremental_fact_recompute, inc.late_event_reprocessing])
+def test_second_run_writes_only_touched_keys(spark, data_root, tmp_path, job):
+    from starmart.sources.snapshots import SnapshotStore
+
+    root = str(tmp_path / "fact")
+    out = job(spark, f"{data_root}/sf0.01", store_root=root)
+    entry = SnapshotStore(spark, root).entry(inc.FACT)
+    base, delta = entry["segments"]
+    base_rows = spark.read.parquet(base).count()
+    delta_rows = spark.read.parquet(delta).count()
+    assert 0 < delta_rows < out.count()
+    assert base_rows + delta_rows >= out.count()
