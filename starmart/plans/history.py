@@ -42,6 +42,13 @@ def append_segment(store: SnapshotStore, versions: DataFrame) -> None:
     store.publish({DIM: {"segments": current + [folder]}})
 
 
+def compact_dimension(store: SnapshotStore) -> DataFrame:
+    """Fold the dimension's segments into one; readers switch when it is published."""
+    folder = store.write(read_segments(store), DIM)
+    store.publish({DIM: {"segments": [folder]}})
+    return read_segments(store)
+
+
 def merge_profile_batch(store: SnapshotStore, stg_users: DataFrame, all_updates: DataFrame, batch: DataFrame) -> None:
     """Apply a batch of profile changes: re-derive and append only its users."""
     touched = scd2.users_in_batch(scd2.stage_profile_updates(batch))

@@ -140,6 +140,17 @@ def read_segments(store: SnapshotStore, name: str, schema) -> DataFrame:
     return store.spark.read.schema(schema).parquet(*folders)
 
 
+def compact_segments(store: SnapshotStore, name: str, schema) -> DataFrame:
+    """Fold an append-only table's per-batch folders into one folder.
+
+    Run it between streaming runs (it publishes a snapshot like a batch does,
+    keeping the manifest's batch id).
+    """
+    folder = store.write(read_segments(store, name, schema), name)
+    store.publish({name: {"segments": [folder]}})
+    return read_segments(store, name, schema)
+
+
 def dedup_sink(batch: Batch) -> dict:
     """Append each id's first landed copy to the deduplicated events table."""
     folder = batch.store.write(batch.new_events, "events")

@@ -124,3 +124,14 @@ def test_second_run_writes_only_touched_keys(spark, data_root, tmp_path, job):
     delta_rows = spark.read.parquet(delta).count()
     assert 0 < delta_rows < out.count()
     assert base_rows + delta_rows >= out.count()
+
+
+def test_compacting_the_fact_keeps_its_rows(spark, data_root, tmp_path):
+    from starmart.sources.snapshots import SnapshotStore
+
+    root = str(tmp_path / "fact")
+    before = sorted(map(repr, inc.late_event_reprocessing(spark, f"{data_root}/sf0.01", store_root=root).collect()))
+    store = SnapshotStore(spark, root)
+    after = sorted(map(repr, inc.compact_fact(store).collect()))
+    assert after == before
+    assert isinstance(store.entry(inc.FACT), str)
