@@ -94,7 +94,7 @@ def _search(k: int, errors: float):
         query_ids, ids = np.asarray(queries["vec_id"]), np.asarray(vectors["vec_id"])
         found = [(np.full(len(at), query_ids[row]), ids[at], scores) for row, at, scores in nearest(
             query_ids, _matrix(queries["embedding"]), ids, _matrix(vectors["embedding"]), k, errors)]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found))), strict=True))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)))))
 
     return run
 
