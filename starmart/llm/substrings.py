@@ -17,7 +17,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.common import checkpointed, grouped_rows, keyed_texts
@@ -248,13 +248,11 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     anchored = documents.select("doc_id", "text_key", "text").mapInArrow(
         _anchored(window), "doc_id long, text_key long, start int, windows int, anchor long, content long"
     )
-    same = Window.partitionBy("anchor")
-    repeated = checkpointed(
-        anchored.withColumns({
-            "places": F.count("*").over(same),
-            "mixed": F.min("content").over(same) != F.max("content").over(same),
-        }).where("places > 1").drop("places")
-    )
+    # Counted before joining, so that a frequent anchor is one row from each task.
+    counts = anchored.groupBy("anchor").agg(
+        F.count("*").alias("places"), (F.min("content") != F.max("content")).alias("mixed")
+    ).where("places > 1").drop("places")
+    repeated = checkpointed(anchored.join(checkpointed(counts, "anchors"), "anchor"), "stretches")
     key = ["doc_id", "text_key"]
     wanted = repeated.where("mixed").groupBy(*key).agg(F.sort_array(F.collect_set("start")).alias("starts"))
     shards = (
