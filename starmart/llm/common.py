@@ -23,6 +23,21 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
 
 
+def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """The rows with the largest n, at most `limit` of them: all whose n passes a common bound.
+
+    The bound comes from counts by size class, so neither a task nor the driver sorts all rows.
+    """
+    size = F.floor(F.log2(F.col("n")) * 16).cast("int")
+    bound, room = None, limit
+    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        bound = row["size"]
+    return counts.where(size >= bound if bound is not None else F.lit(False)).toArrow()
+
+
 def grouped_rows(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[object, list[dict]]]:
     """Rows of each key, from a partition that is sorted by the key."""
     current, rows = None, []

@@ -1,8 +1,8 @@
 """Documents whose sets of word n-grams are nearly equal, found exactly.
 
 Two sets with Jaccard similarity t or more share a token among the first few tokens of each, under
-every global order of tokens. One order, with the corpus's frequent tokens last, brings candidates
-together: documents joined by shared prefix tokens form a family, which one task reads. There a
+every global order of tokens. One order, with the rarest tokens first, brings candidates together:
+documents joined by shared prefix tokens form a family, which one task reads. There a
 pair must also share a prefix token under each of the other orders before its sets are compared.
 """
 
@@ -12,24 +12,55 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import checkpointed, components, in_blocks, keyed_texts
+from starmart.llm.common import checkpointed, components, in_blocks, keyed_texts, most_frequent
 from starmart.llm.words import MULTIPLIER, Words, mix, ngrams, text_slices
 
 OTHER_ORDERS = 2
-FREQUENT_TOKENS = 500_000
-FREQUENT_IN_SLICE = 4
+FREQUENT_TOKENS = 400_000
+OFTEN = 4
+TOKENS_KEPT = 8_000_000
 FAMILY_BLOCK = 8_192
 
 
-def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
+class Rarity:
+    """Ranks n-grams by how often they are likely to occur: the top bits of a token are its rank.
+
+    `words` and `grams` are the corpus's most frequent ones, sorted; a word's weight is the logarithm
+    of its count, and an n-gram ranks as its rarest word, which it cannot outnumber. Frequent n-grams come last.
+    """
+
+    def __init__(self, words: np.ndarray, weights: np.ndarray, grams: np.ndarray):
+        self.words, self.weights, self.grams = words, weights, grams
+
+    def ranked(self, hashes: np.ndarray, grams: np.ndarray, size: int) -> np.ndarray:
+        known, at = _found(self.words, hashes)
+        weight = np.where(known, self.weights[at], 0) if len(self.words) else np.zeros(len(hashes), np.uint64)
+        rank = weight[: len(grams)].copy()
+        for k in range(1, size):
+            rank = np.minimum(rank, weight[k : k + len(grams)])
+        rank = np.minimum(rank, np.uint64(1022))
+        rank[_found(self.grams, grams)[0]] = 1023
+        return (rank << np.uint64(54)) | (grams >> np.uint64(10))
+
+
+def _found(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value is in the sorted table, and where."""
+    if not len(table):
+        return np.zeros(len(values), bool), np.zeros(len(values), np.int64)
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return table[at] == values, at
+
+
+def shingle_sets(texts: pa.Array, size: int, rarity: Rarity | None = None) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's word n-grams; a shorter text is one n-gram."""
     words = Words(texts, lower=True)
     hashes = words.hashes()
     grams = ngrams(hashes, size)
+    if rarity:
+        grams = rarity.ranked(hashes, grams, size)
     out = []
     for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
         if b - a >= size:
@@ -45,40 +76,59 @@ def prefix_length(n: int, percent: int) -> int:
 
 
 def _frequent(size: int):
+    """Words and n-grams that come up several times in a partition, or in the millions of them kept at once."""
+
+    def often(parts: list[tuple[np.ndarray, np.ndarray]], is_word: bool) -> pa.RecordBatch:
+        tokens, counts = _merged(parts)
+        chosen = counts >= (2 if is_word else OFTEN)
+        return pa.RecordBatch.from_pydict({
+            "token": tokens[chosen].view(np.int64), "is_word": np.full(int(chosen.sum()), is_word), "n": counts[chosen],
+        })
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: dict[bool, list] = {True: [], False: []}
         for batch in batches:
             for part in text_slices(batch):
-                tokens, counts = np.unique(ngrams(Words(part["text"], lower=True).hashes(), size), return_counts=True)
-                often = counts >= FREQUENT_IN_SLICE
-                yield pa.RecordBatch.from_pydict({"token": tokens[often].view(np.int64), "n": counts[often]})
+                hashes = Words(part["text"], lower=True).hashes()
+                for is_word, tokens in ((True, hashes), (False, ngrams(hashes, size))):
+                    kept[is_word].append(np.unique(tokens, return_counts=True))
+                    if sum(len(t) for t, _ in kept[is_word]) > TOKENS_KEPT:
+                        yield often(kept[is_word], is_word)
+                        kept[is_word] = []
+        for is_word, parts in kept.items():
+            if parts:
+                yield often(parts, is_word)
 
     return run
 
 
-def _prefixes(size: int, percent: int, frequent: np.ndarray):
-    """Set size, signature and first tokens of each document. `frequent` is sorted by token."""
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    tokens, counts = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(tokens, kind="stable")
+    tokens, counts = tokens[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]])) if len(tokens) else order
+    return tokens[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+def _prefixes(size: int, percent: int, rarity: Rarity):
+    """Set size, signature and rarest tokens of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, ranks = frequent
         for batch in batches:
             for part in text_slices(batch):
-                sets = shingle_sets(part["text"], size)
-                firsts, signatures = [], []
-                for s in sets:
-                    order = mix(s) >> np.uint64(1)
-                    if len(tokens) and len(s):
-                        at = np.minimum(np.searchsorted(tokens, s), len(tokens) - 1)
-                        order = np.where(tokens[at] == s, ranks[at], order)
-                    count = prefix_length(len(s), percent)
-                    firsts.append(s[np.argpartition(order, count - 1)[:count]] if count else s)
-                    signatures.append(np.array([np.sum(mix(s), dtype=np.uint64), np.sum(mix(s ^ MULTIPLIER), dtype=np.uint64)]).tobytes())
-                bounds = np.concatenate([[0], np.cumsum([len(f) for f in firsts])]).astype(np.int32)
+                sets = shingle_sets(part["text"], size, rarity)
+                firsts = [s[: prefix_length(len(s), percent)] for s in sets]
+                bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+                whole = np.concatenate(sets)
+                sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(whole ^ salt))]) for salt in (MULTIPLIER, np.uint64(1))]
+                signature = np.stack([x[bounds[1:]] - x[bounds[:-1]] for x in sums], axis=1)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part["doc_id"],
                     "text_key": part["text_key"],
-                    "n_shingles": np.array([len(s) for s in sets], np.int64),
-                    "signature": pa.array(signatures, pa.binary()),
-                    "tokens": pa.ListArray.from_arrays(bounds, np.concatenate(firsts).view(np.int64)),
+                    "n_shingles": np.diff(bounds).astype(np.int64),
+                    "signature": pa.array([row.tobytes() for row in signature], pa.binary()),
+                    "tokens": pa.ListArray.from_arrays(
+                        np.concatenate([[0], np.cumsum([len(f) for f in firsts])]).astype(np.int32), np.concatenate(firsts).view(np.int64)),
                 })
 
     return run
@@ -112,7 +162,7 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     root = np.arange(len(sets))
     orders = []
     for k in range(OTHER_ORDERS):
-        salt = np.uint64(2 * k + 3) * MULTIPLIER
+        salt = mix(np.array([k + 3], np.uint64))
         orders.append(_Postings([s[np.argpartition(mix(s ^ salt), (p := prefix_length(len(s), percent)) - 1)[:p]] for s in sets]))
     whole = _Postings(sets)
     for i in range(len(sets) - 1):
@@ -155,14 +205,14 @@ def _linked(size: int, percent: int):
     return run
 
 
-def _frequent_tokens(documents: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most `FREQUENT_TOKENS` common n-grams and their places at the end of the order."""
-    counts = documents.select("text").mapInArrow(_frequent(size), "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).toPandas()
-    tokens = top["token"].to_numpy(np.int64).view(np.uint64)
-    ranks = np.uint64(2**64 - 1) - np.arange(len(tokens), dtype=np.uint64)
-    order = np.argsort(tokens)
-    return tokens[order], ranks[order]
+def _rarity(documents: DataFrame, size: int) -> Rarity:
+    """Counts of all documents' frequent words and n-grams, at most `FREQUENT_TOKENS` of each."""
+    counts = checkpointed(documents.select("text").mapInArrow(_frequent(size), "token long, is_word boolean, n long").groupBy(
+        "token", "is_word").agg(F.sum("n").alias("n")), "frequent")
+    words, grams = (most_frequent(counts.where(kind), FREQUENT_TOKENS) for kind in ("is_word", "not is_word"))
+    order = np.argsort(tokens := words["token"].to_numpy().view(np.uint64))
+    weights = np.log2(words["n"].to_numpy()) * 16
+    return Rarity(tokens[order], weights[order].astype(np.uint64), np.sort(grams["token"].to_numpy().view(np.uint64)))
 
 
 def shingle_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -175,10 +225,9 @@ def shingle_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     grouped too, but never name a group unless they are alone in it.
     """
     texts = keyed_texts(documents.select("doc_id", "text"))
-    frequent = _frequent_tokens(texts, size)
     found = checkpointed(
         texts.mapInArrow(
-            _prefixes(size, percent, frequent),
+            _prefixes(size, percent, _rarity(texts, size)),
             "doc_id long, text_key long, n_shingles long, signature binary, tokens array<long>",
         ),
         "prefixes",
