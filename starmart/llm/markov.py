@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import checkpointed
+from starmart.llm.common import checkpointed, most_frequent
 from starmart.llm.languages import held_out
 from starmart.llm.words import Words, mix, text_slices
 
 STATES = 8
 OWN_CLASSES = 3_000
 ENDINGS = 1_024
-FREQUENT_WORDS = 1_000_000
+FREQUENT_WORDS = 500_000
 FIRST_TEXTS = 400
 FIRST_PASSES = 20
 CORPUS_PASSES = 2
@@ -200,8 +200,10 @@ def _scored(model: Model, mass: np.ndarray):
 
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    words, n, ending = (top[c].to_numpy(np.int64) for c in ("word", "n", "ending"))
+    top = most_frequent(counts, FREQUENT_WORDS)
+    words, n, ending = (top[c].to_numpy() for c in ("word", "n", "ending"))
+    order = np.lexsort((words, -n))
+    words, n, ending = words[order], n[order], ending[order]
     classes = np.where(np.arange(len(top)) < OWN_CLASSES, np.arange(len(top)), OWN_CLASSES + ending)
     mass = np.ones(OWN_CLASSES + ENDINGS)  # an unknown word of each ending counts as one
     for row in counts.groupBy("ending").agg(F.sum(F.col("n") + 1).alias("n")).collect():
@@ -227,9 +229,9 @@ def train(encoded: DataFrame, mass: np.ndarray, states: int = STATES, passes: in
     for _ in range(FIRST_PASSES):
         model = fitted(first.expected(model), general)
     for _ in range(passes):
-        sums = encoded.select("classes").mapInArrow(_expectations(model), "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+        sums = encoded.select("classes").mapInArrow(_expectations(model), "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         counts = np.zeros(((1 + states + len(mass)) * states))
-        counts[sums["cell"]] = sums["n"]
+        counts[sums["cell"].to_numpy()] = sums["n"].to_numpy()
         model = fitted(counts.reshape(-1, states), general)
     return model
 
