@@ -59,7 +59,7 @@ def in_blocks(rows: DataFrame, key: str, member: str, limit: int) -> DataFrame:
     within the limit is one group.
     """
     large = rows.groupBy(key).count().where(F.col("count") > limit)
-    blocks = F.coalesce(F.ceil(F.col("count") / (limit // 4)), F.lit(1)).cast("int")
+    blocks = F.coalesce(F.ceil(F.col("count") / (limit // 2)), F.lit(1)).cast("int")
     dealt = rows.join(large, key, "left").withColumn("_blocks", blocks)
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64(member, F.lit(1)), "_blocks").cast("int"))
     dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))

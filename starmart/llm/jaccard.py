@@ -19,10 +19,10 @@ from starmart.llm.common import checkpointed, components, in_blocks, keyed_texts
 from starmart.llm.words import MULTIPLIER, Words, mix, ngrams, text_slices
 
 OTHER_ORDERS = 2
-FREQUENT_TOKENS = 400_000
-OFTEN = 4
+FREQUENT_WORDS = 1_500_000
+FREQUENT_GRAMS = 1_000_000
 TOKENS_KEPT = 8_000_000
-FAMILY_BLOCK = 8_192
+FAMILY_BLOCK = 16_384
 
 
 class Rarity:
@@ -37,11 +37,11 @@ class Rarity:
 
     def ranked(self, hashes: np.ndarray, grams: np.ndarray, size: int) -> np.ndarray:
         known, at = _found(self.words, hashes)
-        weight = np.where(known, self.weights[at], 0) if len(self.words) else np.zeros(len(hashes), np.uint64)
+        weight = np.where(known, self.weights[at], 0) if len(self.words) else np.zeros(len(hashes), np.uint16)
         rank = weight[: len(grams)].copy()
         for k in range(1, size):
             rank = np.minimum(rank, weight[k : k + len(grams)])
-        rank = np.minimum(rank, np.uint64(1022))
+        rank = np.minimum(rank, 1022).astype(np.uint64)
         rank[_found(self.grams, grams)[0]] = 1023
         return (rank << np.uint64(54)) | (grams >> np.uint64(10))
 
@@ -80,7 +80,7 @@ def _frequent(size: int):
 
     def often(parts: list[tuple[np.ndarray, np.ndarray]], is_word: bool) -> pa.RecordBatch:
         tokens, counts = _merged(parts)
-        chosen = counts >= (2 if is_word else OFTEN)
+        chosen = counts > 1
         return pa.RecordBatch.from_pydict({
             "token": tokens[chosen].view(np.int64), "is_word": np.full(int(chosen.sum()), is_word), "n": counts[chosen],
         })
@@ -206,13 +206,13 @@ def _linked(size: int, percent: int):
 
 
 def _rarity(documents: DataFrame, size: int) -> Rarity:
-    """Counts of all documents' frequent words and n-grams, at most `FREQUENT_TOKENS` of each."""
+    """Counts of all documents' frequent words and n-grams, a bounded number of each."""
     counts = checkpointed(documents.select("text").mapInArrow(_frequent(size), "token long, is_word boolean, n long").groupBy(
         "token", "is_word").agg(F.sum("n").alias("n")), "frequent")
-    words, grams = (most_frequent(counts.where(kind), FREQUENT_TOKENS) for kind in ("is_word", "not is_word"))
+    words, grams = most_frequent(counts.where("is_word"), FREQUENT_WORDS), most_frequent(counts.where("not is_word"), FREQUENT_GRAMS)
     order = np.argsort(tokens := words["token"].to_numpy().view(np.uint64))
     weights = np.log2(words["n"].to_numpy()) * 16
-    return Rarity(tokens[order], weights[order].astype(np.uint64), np.sort(grams["token"].to_numpy().view(np.uint64)))
+    return Rarity(tokens[order], weights[order].astype(np.uint16), np.sort(grams["token"].to_numpy().view(np.uint64)))
 
 
 def shingle_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

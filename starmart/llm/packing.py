@@ -10,6 +10,7 @@ packed piece by piece.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -26,7 +27,8 @@ CAPACITY = 4096
 END_ID = 2
 SHORTEST_CUT = 16
 SHARDS = 256
-CACHED_WORDS = 600_000
+CACHED_WORDS = 900_000
+SIGN = re.compile(rb"(?<=[a-z])([.,])(?=[\x20\x09-\x0D]|\Z)")
 _ENCODERS: dict[int, tuple[object, dict[bytes, bytes]]] = {}
 
 
@@ -55,12 +57,14 @@ def _encoder(tokenizer: str) -> tuple[object, dict[bytes, bytes]]:
 def encoded(texts: list[bytes], tokenizer: str) -> list[bytes]:
     """Each text's ids as little-endian 32-bit numbers.
 
-    For tokenizers whose tokens never hold white space: then a text's ids are those of its words in turn.
+    For tokenizers in lower case whose tokens hold no white space and either letters or signs: then a
+    text's ids are those of its words in turn.
     """
     encoder, known = _encoder(tokenizer)
     if len(known) > CACHED_WORDS:
         known.clear()
-    split = [text.split() for text in texts]
+    # Tokens are in lower case and end between a letter and a sign, so fewer words stay to be looked up.
+    split = [SIGN.sub(rb" \1", text.lower()).split() for text in texts]
     missing = list(set().union(*split).difference(known))
     for begin in range(0, len(missing), 10_000):
         part = missing[begin : begin + 10_000]
