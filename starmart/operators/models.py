@@ -186,7 +186,7 @@ def churn_features(fact: DataFrame, stg_users: DataFrame, stg_sessions: DataFram
         F.max(day).alias("last_day"),
         F.min(day).alias("first_day"),
     )
-    signups = stg_users.groupBy("user_id").agg(F.min("signup_ts").alias("signup_ts"))
+    signups = stg_users.where(F.col("signup_ts") < F.lit(cut)).groupBy("user_id").agg(F.min("signup_ts").alias("signup_ts"))
     return per_user.join(signups, "user_id", "left").select(
         "user_id",
         F.datediff(cut_day, "last_day").cast("double").alias("recency_days"),
@@ -264,15 +264,17 @@ def daily_type_counts(fact: DataFrame, stg_content: DataFrame, first_day, last_d
     )
 
 
-def seasonal_forecast(daily: DataFrame, last_day, horizon: int = 7, weeks: int = 4) -> DataFrame:
-    """Next ``horizon`` days per type: the mean of the same weekday over the last weeks.
+def seasonal_forecast(daily: DataFrame, last_day, horizon: int = 7, half_life: float = 2.0) -> DataFrame:
+    """Next ``horizon`` days per type: the mean of the same weekday over the whole history.
 
-    ``daily`` has (content_type, date, iso_dow, interactions) for every day.
+    A week counts half as much as the one ``half_life`` weeks after it. ``daily`` has
+    (content_type, date, iso_dow, interactions) for every day.
     """
-    start = last_day - dt.timedelta(days=7 * weeks - 1)
-    recent = daily.where(F.col("date") >= F.lit(start))
-    level = recent.groupBy("content_type").agg(F.avg("interactions").alias("level"))
-    profile = recent.groupBy("content_type", "iso_dow").agg(F.avg("interactions").alias("dow_mean"))
+    weeks_ago = F.floor(F.datediff(F.lit(last_day), "date") / 7)
+    weighted = daily.withColumn("weight", F.pow(F.lit(0.5), weeks_ago / half_life))
+    mean = F.sum(F.col("interactions") * F.col("weight")) / F.sum("weight")
+    level = weighted.groupBy("content_type").agg(mean.alias("level"))
+    profile = weighted.groupBy("content_type", "iso_dow").agg(mean.alias("dow_mean"))
     days = level.select(
         "content_type",
         "level",

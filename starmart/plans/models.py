@@ -64,11 +64,11 @@ def user_churn_risk(
     return scored.select("user_id", m.probability(scored).alias("churn_score"))
 
 
-def engagement_forecast(spark: SparkSession, base_dir: str, horizon: int = 7, last_day=None) -> DataFrame:
+def engagement_forecast(spark: SparkSession, base_dir: str, horizon: int = 7, last_day=None, half_life: float = 2.0) -> DataFrame:
     """Daily interactions per content type for the week after the last calendar day.
 
     ``last_day`` moves the end of the history back, for checking a forecast
-    against days that are already known.
+    against days that are already known. Weeks count half after ``half_life`` weeks.
     """
     w = Warehouse(spark, base_dir)
     bounds = w.date_dim.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
@@ -76,4 +76,4 @@ def engagement_forecast(spark: SparkSession, base_dir: str, horizon: int = 7, la
         return spark.createDataFrame([], "content_type string, forecast_date date, forecast_interactions double")
     end = last_day or bounds["hi"]
     daily = m.daily_type_counts(w.fact, w.content, bounds["lo"], end)
-    return m.seasonal_forecast(daily, end, horizon)
+    return m.seasonal_forecast(daily, end, horizon, half_life)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -115,12 +116,9 @@ class SnapshotStore:
         """
         folder = self.new_folder(name)
         df.write.mode("overwrite").partitionBy(column).parquet(folder)
-        values = [
-            n.split("=", 1)[1]
-            for n in self._list(folder)
-            if n.startswith(f"{column}=")
-        ]
-        return {v: f"{folder}/{column}={v}" for v in values}
+        names = [n for n in self._list(folder) if n.startswith(f"{column}=")]
+        # Folder names escape characters such as colons; the keys are the values themselves.
+        return {unquote(n.split("=", 1)[1]): f"{folder}/{n}" for n in names}
 
     def has(self, name: str) -> bool:
         return name in self.manifest()["tables"]

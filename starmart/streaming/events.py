@@ -70,6 +70,7 @@ class Batch:
 
 
 Sink = Callable[[Batch], dict]
+NEW_EVENTS = "new_events"  # every batch's first copies, kept to recognise ids that land again
 
 
 def _clock(text):
@@ -105,10 +106,16 @@ def run_event_stream(
         rows = spark.read.parquet(store.write(batch_df, "_batches"))
         latest = rows.agg(F.max("last_landed").alias("c")).first()["c"]
         clock = max(c for c in (before, latest) if c is not None) if (before or latest) else None
-        fresh = rows if before is None else rows.where(F.col("first_landed") > F.lit(before))
-        new_events = fresh.select("event_id", "kept.*").select(*EVENT_COLUMNS)
-        batch = Batch(spark, store, batch_id, before, clock, new_events)
-        tables = {}
+        # Landing files may overlap in time, so an id that first landed before the clock is old
+        # only if an earlier batch has stored it.
+        fresh = rows
+        if before is not None:
+            late = F.col("first_landed") <= F.lit(before)
+            stored = read_segments(store, NEW_EVENTS, "event_id bigint")
+            fresh = rows.where(~late).unionByName(rows.where(late).join(stored, "event_id", "left_anti"))
+        folder = store.write(fresh.select("event_id", "kept.*").select(*EVENT_COLUMNS), NEW_EVENTS)
+        batch = Batch(spark, store, batch_id, before, clock, spark.read.parquet(folder))
+        tables = {NEW_EVENTS: {"segments": segments(store, NEW_EVENTS) + [folder]}}
         for sink in sinks:
             tables.update(sink(batch))
         store.publish(tables, meta={"batch_id": batch_id, "clock": clock.isoformat() if clock else None})
