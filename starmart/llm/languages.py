@@ -20,7 +20,7 @@ from starmart.llm.words import text_slices
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-SAMPLES_PER_LANGUAGE = 1_500
+SAMPLES_PER_LANGUAGE = 1_000  # Spark drops surplus rows before the shuffle up to this rank
 EPOCHS = 12
 BLOCK_WINDOWS = 128
 UNKNOWN = "und"
