@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.llm import jaccard, languages, mixing, packing, substrings
 from starmart.llm.common import checkpointed
 
-LEAST_CONFIDENCE = 0.5
+LEAST_CONFIDENCE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
