@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.llm.common import checkpointed, components, in_blocks, usable_vector
 from starmart.llm.words import MULTIPLIER, mix
 
-TABLES = 10
+TABLES = 6  # finds all of 20,000 random pairs whose cosine is 0.98
 SCALE = 0.6
 CELL_BLOCK = 4_096
 
