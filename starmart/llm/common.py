@@ -52,13 +52,14 @@ def grouped_rows(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[
         yield current, rows
 
 
-def in_blocks(rows: DataFrame, key: str, member: str, limit: int) -> DataFrame:
+def in_blocks(rows: DataFrame, key: str, member: str, limit: int, weight: str | None = None) -> DataFrame:
     """Deals keys with more than `limit` rows into blocks, so that no group (key, i, j) is larger.
 
     Adds block, i and j. Rows of one key meet in the group whose i and j are their two blocks; a key
-    within the limit is one group.
+    within the limit is one group. With `weight`, the limit is on the sum of that column.
     """
-    large = rows.groupBy(key).count().where(F.col("count") > limit)
+    amount = F.sum(weight) if weight else F.count("*")
+    large = rows.groupBy(key).agg(amount.alias("count")).where(F.col("count") > limit)
     blocks = F.coalesce(F.ceil(F.col("count") / (limit // 2)), F.lit(1)).cast("int")
     dealt = rows.join(large, key, "left").withColumn("_blocks", blocks)
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64(member, F.lit(1)), "_blocks").cast("int"))

@@ -22,7 +22,7 @@ OTHER_ORDERS = 2
 FREQUENT_WORDS = 1_500_000
 FREQUENT_GRAMS = 1_000_000
 TOKENS_KEPT = 8_000_000
-FAMILY_BLOCK = 16_384
+FAMILY_SHINGLES = 4_000_000
 
 
 class Rarity:
@@ -139,18 +139,22 @@ class _Postings:
 
     def __init__(self, sets: list[np.ndarray]):
         self.lengths = np.array([len(s) for s in sets])
-        owner = np.repeat(np.arange(len(sets)), self.lengths)
-        _, self.token = np.unique(np.concatenate(sets), return_inverse=True)
         self.bounds = np.concatenate([[0], np.cumsum(self.lengths)])
-        order = np.argsort(self.token, kind="stable")
-        self.owners = owner[order]
-        self.first = np.searchsorted(self.token[order], np.arange(self.token.max() + 2))
+        tokens = np.concatenate(sets)
+        order = np.argsort(tokens, kind="stable")
+        tokens = tokens[order]
+        first = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
+        del tokens
+        self.first = np.append(first, len(order)).astype(np.int32)
+        self.token = np.empty(len(order), np.int32)
+        self.token[order] = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(self.first))
+        self.owners = np.repeat(np.arange(len(sets), dtype=np.int32), self.lengths)[order]
 
     def shared(self, i: int) -> np.ndarray:
         own = self.token[self.bounds[i] : self.bounds[i + 1]]
         starts, counts = self.first[own], self.first[own + 1] - self.first[own]
-        ends = np.cumsum(counts)
-        at = np.arange(ends[-1]) + np.repeat(starts - ends + counts, counts)
+        ends = np.cumsum(counts, dtype=np.int32)
+        at = np.arange(ends[-1], dtype=np.int32) + np.repeat(starts - ends + counts, counts)
         return np.bincount(self.owners[at], minlength=len(self.lengths))
 
 
@@ -166,7 +170,7 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         orders.append(_Postings([s[np.argpartition(mix(s ^ salt), (p := prefix_length(len(s), percent)) - 1)[:p]] for s in sets]))
     whole = _Postings(sets)
     for i in range(len(sets) - 1):
-        candidates = root != root[i]
+        candidates = (root != root[i]) & (100 * np.minimum(whole.lengths, len(sets[i])) >= percent * np.maximum(whole.lengths, len(sets[i])))
         candidates[: i + 1] = False
         for order in orders:
             if not candidates.any():
@@ -184,23 +188,23 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def _linked(size: int, percent: int):
     """Links within each family of a partition sorted by family."""
 
-    def links(members: list[int], texts: list) -> pa.RecordBatch:
-        sets = [s for part in text_slices(pa.record_batch({"text": pa.array(texts, pa.string())})) for s in shingle_sets(part["text"], size)]
+    def links(members: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
         root = link_sets(sets, percent)
         return pa.RecordBatch.from_pydict({"a": pa.array(members, pa.int64()), "b": pa.array([members[r] for r in root], pa.int64())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, members, texts = None, [], []
+        current, members, sets = None, [], []
         for batch in batches:
-            for family, member, text in zip(batch["family"].to_pylist(), batch["member"].to_pylist(), batch["text"].to_pylist()):
-                if family != current and members:
-                    yield links(members, texts)
-                    members, texts = [], []
-                current = family
-                members.append(member)
-                texts.append(text)
+            for part in text_slices(batch):
+                for family, member, tokens in zip(part["family"].to_pylist(), part["member"].to_pylist(), shingle_sets(part["text"], size)):
+                    if family != current and members:
+                        yield links(members, sets)
+                        members, sets = [], []
+                    current = family
+                    members.append(member)
+                    sets.append(tokens)
         if members:
-            yield links(members, texts)
+            yield links(members, sets)
 
     return run
 
@@ -236,13 +240,13 @@ def shingle_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     member = F.xxhash64("signature", "n_shingles")
     sets = found.where("n_shingles > 0").groupBy("signature", "n_shingles").agg(
         F.min(F.struct("text_key", "doc_id")).alias("chosen"), F.first("tokens").alias("tokens")
-    ).select(member.alias("member"), "chosen.*", "tokens")
+    ).select(member.alias("member"), "n_shingles", "chosen.*", "tokens")
     tokens = sets.select("member", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("member").alias("b"), F.max("member").alias("last")).where("b < last")
     near = tokens.join(shared, "token").select(F.col("member").alias("a"), "b").distinct()
     families = checkpointed(components(near), "families")
-    dealt = in_blocks(families.withColumnRenamed("node", "member"), "component", "member", FAMILY_BLOCK)
-    chosen = sets.drop("tokens").join(dealt, "member").select(
+    sized = sets.drop("tokens").join(families.withColumnRenamed("node", "member"), "member")
+    chosen = in_blocks(sized, "component", "member", FAMILY_SHINGLES, "n_shingles").select(
         "member", F.col("text_key").alias("_key"), F.col("doc_id").alias("_id"), F.xxhash64("component", "i", "j").alias("family")
     )
     one = texts.join(chosen, (texts["text_key"] == chosen["_key"]) & texts["doc_id"].eqNullSafe(chosen["_id"]))

@@ -54,7 +54,7 @@ def test_equals_comparing_every_pair(spark):
 
 
 def test_large_families_are_compared_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "FAMILY_BLOCK", 8)
+    monkeypatch.setattr(jaccard, "FAMILY_SHINGLES", 100)
     rows = made_up(random.Random(3))
     got = Counter((r.doc_id, r.n_shingles, r.component_id) for r in shingle_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect())
     assert got == brute(rows, 3, 90)
