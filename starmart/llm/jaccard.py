@@ -2,17 +2,18 @@
 
 Two sets with Jaccard similarity t or more share a token among the first few tokens of each, under
 every global order of tokens. One order, with the rarest tokens first, brings candidates together:
-documents joined by shared prefix tokens form a family, which one task reads. There a
+documents of similar size joined by shared prefix tokens form a family, which one task reads. There a
 pair must also share a prefix token under each of the other orders before its sets are compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.common import checkpointed, components, in_blocks, keyed_texts, most_frequent
@@ -22,7 +23,7 @@ OTHER_ORDERS = 2
 FREQUENT_WORDS = 1_500_000
 FREQUENT_GRAMS = 1_000_000
 TOKENS_KEPT = 8_000_000
-FAMILY_SHINGLES = 4_000_000
+FAMILY_SHINGLES = 6_000_000
 
 
 class Rarity:
@@ -219,6 +220,32 @@ def _rarity(documents: DataFrame, size: int) -> Rarity:
     return Rarity(tokens[order], weights[order].astype(np.uint16), np.sort(grams["token"].to_numpy().view(np.uint64)))
 
 
+def _size_class(percent: int) -> Column:
+    """Sets that link are in the same class or in neighbouring ones."""
+    width = max(-math.log(percent / 100), 0.01) * 1.000001
+    return F.floor(F.log("n_shingles") / width).cast("int")
+
+
+def _windows(percent: int) -> Column:
+    """A set is in the window of its size class, with the class above, and in that of the class below."""
+    return F.array(_size_class(percent), _size_class(percent) - 1)
+
+
+def _families(sets: DataFrame, percent: int) -> DataFrame:
+    """Sets of similar size that shared first tokens join: (node, component), a node being a set in a window."""
+    tokens = sets.select("member", "n_shingles", F.explode("tokens").alias("token"))
+    shared = tokens.groupBy("token").agg(F.min("member").alias("b"), F.max("member").alias("last")).where("b < last")
+    common = checkpointed(tokens.join(shared.select("token"), "token"), "shared").select(
+        "token", "member", _size_class(percent).alias("class"), F.explode(_windows(percent)).alias("window")
+    )
+    # Two sets of one class meet in the window that begins with it, so tokens of the upper class alone join nothing.
+    stars = common.groupBy("token", "window").agg(
+        F.min("member").alias("b"), F.max("member").alias("last"), F.min("class").alias("lowest")
+    ).where("b < last and lowest = window").select("token", "window", "b")
+    near = common.join(stars, ["token", "window"])
+    return components(near.select(F.xxhash64("member", "window").alias("a"), F.xxhash64("b", "window").alias("b")).distinct())
+
+
 def shingle_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Size of each document's n-gram set and the group it belongs to.
 
@@ -241,11 +268,8 @@ def shingle_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     sets = found.where("n_shingles > 0").groupBy("signature", "n_shingles").agg(
         F.min(F.struct("text_key", "doc_id")).alias("chosen"), F.first("tokens").alias("tokens")
     ).select(member.alias("member"), "n_shingles", "chosen.*", "tokens")
-    tokens = sets.select("member", F.explode("tokens").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("member").alias("b"), F.max("member").alias("last")).where("b < last")
-    near = tokens.join(shared, "token").select(F.col("member").alias("a"), "b").distinct()
-    families = checkpointed(components(near), "families")
-    sized = sets.drop("tokens").join(families.withColumnRenamed("node", "member"), "member")
+    families = _families(sets, percent)
+    sized = sets.drop("tokens").withColumn("window", F.explode(_windows(percent))).withColumn("node", F.xxhash64("member", "window")).join(families, "node")
     chosen = in_blocks(sized, "component", "member", FAMILY_SHINGLES, "n_shingles").select(
         "member", F.col("text_key").alias("_key"), F.col("doc_id").alias("_id"), F.xxhash64("component", "i", "j").alias("family")
     )
