@@ -283,32 +283,31 @@ def marketing_channel_engagement(fact: DataFrame, stg_users: DataFrame) -> DataF
 
 
 def author_performance(fact: DataFrame, stg_content: DataFrame) -> DataFrame:
+    """Engagement per author, zero for authors whose items nobody opened.
+
+    The fact meets authorship in an inner join, whose hot items Spark can split; only the
+    totals per author are joined to the authors.
+    """
     authorship = stg_content.select("content_id", "author_id").distinct()
-    rows = fact.select(
-        "content_id", "user_id", "time_spent_seconds", "completed_flag", F.lit(1).alias("hit")
-    )
-    return (
-        authorship.join(rows, "content_id", "left")
-        .groupBy("author_id")
+    published = authorship.groupBy("author_id").agg(F.countDistinct("content_id").alias("items_published"))
+    engaged = (
+        fact.select("content_id", "user_id", "time_spent_seconds", "completed_flag")
+        .join(authorship, "content_id")
+        .groupBy(F.col("author_id").alias("_author"))
         .agg(
-            F.countDistinct("content_id").alias("items_published"),
-            F.countDistinct(F.when(F.col("hit").isNotNull(), F.col("content_id"))).alias("items_engaged"),
-            F.count("hit").alias("interactions"),
+            F.countDistinct("content_id").alias("items_engaged"),
+            _interactions(),
             _users(),
             _time(),
-            F.coalesce(F.sum("completed_flag"), F.lit(0)).cast("bigint").alias("completions"),
-        )
-        .select(
-            "author_id",
-            "items_published",
-            "items_engaged",
-            "interactions",
-            "users",
-            "time_spent_seconds",
-            "completions",
-            _rate(),
+            F.sum("completed_flag").alias("completions"),
         )
     )
+    counts = ["items_engaged", "interactions", "users", "time_spent_seconds", "completions"]
+    return (
+        published.join(engaged, F.col("author_id").eqNullSafe(F.col("_author")), "left")
+        .select("author_id", "items_published", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+        .select("author_id", "items_published", *counts, _rate())
+    )
 
 
 def content_freshness_curve(fact: DataFrame, stg_content: DataFrame) -> DataFrame:

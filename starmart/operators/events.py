@@ -12,7 +12,7 @@ from starmart.sources.schemas import USER_CONTENT_EVENTS
 def _nulls_last(*cols: str) -> list[Column]:
     out = []
     for c in cols:
-        out += [F.col(c).isNull(), F.col(c)]
+        out += [F.col(c).isNull().alias(f"no_{c}"), F.col(c)]
     return out
 
 
@@ -21,16 +21,13 @@ def dedupe_events(landed: DataFrame) -> DataFrame:
 
     Copies sharing the earliest ``ingested_ts`` are resolved by the smallest
     ``time_spent_seconds``, then by every column in table order, NULL last. The
-    choice is one ``min_by`` aggregate, which Spark computes partially before
-    the shuffle, so an id with many copies is no hot spot.
+    choice is one ``min`` over a struct that holds all columns in that order; Spark
+    computes it partially before the shuffle, so an id with many copies is no hot spot.
     """
     columns = USER_CONTENT_EVENTS.column_names
     rest = [c for c in columns if c not in ("event_id", "ingested_ts", "time_spent_seconds")]
     order = F.struct(*_nulls_last("ingested_ts", "time_spent_seconds", *rest))
-    kept = landed.groupBy("event_id").agg(
-        F.min_by(F.struct(*[F.col(c) for c in columns if c != "event_id"]), order).alias("kept"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    kept = landed.groupBy("event_id").agg(F.min(order).alias("kept"), F.count(F.lit(1)).alias("copies"))
     return kept.select("event_id", *[F.col(f"kept.{c}").alias(c) for c in columns if c != "event_id"], "copies")
 
 
@@ -79,7 +76,8 @@ def sessionize_by_inactivity(
         .when(F.unix_micros("event_ts") - F.unix_micros(prev) > F.lit(gap_us), 1)
         .otherwise(0),
     )
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Events of one time count together, so their order does not matter.
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     flagged = flagged.withColumn("starts_in_bucket", F.sum("start").over(running))
 
     earlier = user_buckets.rowsBetween(Window.unboundedPreceding, -1)

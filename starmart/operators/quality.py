@@ -2,8 +2,8 @@
 
 A check returns its violating rows; no rows means it passes. For the full
 suite, NULL counts of all checked columns of a table come from one aggregate,
-each uniqueness check is one grouped count and each relationship one
-anti-join, and everything is unioned into a single report of one row per
+each uniqueness check is one grouped count and each relationship a join of
+grouped counts, and everything is unioned into a single report of one row per
 check, which is the only thing brought to the driver.
 """
 
@@ -119,52 +119,41 @@ WAREHOUSE_CHECKS: tuple[Check, ...] = tuple(
 REPORT_SCHEMA = "model string, column_name string, check_name string, target string, failures bigint"
 
 
-def _model_checks(model: str, df: DataFrame, checks: list, models: dict[str, DataFrame]) -> DataFrame:
-    """NULL and relationship checks of one model from a single scan.
-
-    The model is left-joined once to the distinct keys of each target, and
-    one aggregate counts NULLs and orphans for all its checks together.
-    """
-    joined = df
-    counts = []
-    for i, c in enumerate(checks):
-        if c.kind == "not_null":
-            counts.append(F.count_if(F.col(c.column).isNull()).alias(f"f{i}"))
-        else:
-            t_model, t_col = c.target.split(".", 1)
-            keys = (
-                models[t_model]
-                .select(F.col(t_col).alias(f"k{i}"))
-                .where(F.col(f"k{i}").isNotNull())
-                .distinct()
-                .withColumn(f"hit{i}", F.lit(True))
-            )
-            joined = joined.join(keys, joined[c.column] == keys[f"k{i}"], "left")
-            counts.append(
-                F.count_if(F.col(c.column).isNotNull() & F.col(f"hit{i}").isNull()).alias(f"f{i}")
-            )
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c.column).alias("column_name"),
-                    F.lit(c.kind).alias("check_name"),
-                    F.lit(c.target).cast("string").alias("target"),
-                    F.col(f"f{i}").alias("failures"),
-                )
-                for i, c in enumerate(checks)
-            ]
-        )
-    )
-    return joined.agg(*counts).select(rows.alias("r")).select(
+def _null_checks(model: str, df: DataFrame, checks: list) -> DataFrame:
+    """All NULL counts of one model from a single scan."""
+    counts = df.agg(*[F.count_if(F.col(c.column).isNull()).alias(f"f{i}") for i, c in enumerate(checks)])
+    rows = F.array(*[F.struct(F.lit(c.column).alias("column_name"), F.col(f"f{i}").alias("failures")) for i, c in enumerate(checks)])
+    return counts.select(F.explode(rows).alias("r")).select(
         F.lit(model).alias("model"),
-        F.col("r.column_name").alias("column_name"),
-        F.col("r.check_name").alias("check_name"),
-        F.col("r.target").alias("target"),
+        "r.column_name",
+        F.lit("not_null").alias("check_name"),
+        F.lit(None).cast("string").alias("target"),
         F.col("r.failures").cast("bigint").alias("failures"),
     )
 
 
+def _value_counts(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """Rows per value of a foreign key: (value, rows, known).
+
+    Rows are counted before the join, so a value that many rows share is one row in it.
+    """
+    keys = parent.select(F.col(field).alias("key")).where("key is not null").distinct()
+    values = child.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    return values.join(keys, values["value"] == keys["key"], "left").select("value", "rows", F.col("key").isNotNull().alias("known"))
+
+
+def _relationship_check(df: DataFrame, check: Check, models: dict[str, DataFrame]) -> DataFrame:
+    parent, field = check.target.split(".", 1)
+    orphans = _value_counts(df, check.column, models[parent], field).where("value is not null and not known")
+    return orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("failures")).select(
+        F.lit(check.model).alias("model"),
+        F.lit(check.column).alias("column_name"),
+        F.lit("relationships").alias("check_name"),
+        F.lit(check.target).alias("target"),
+        F.col("failures").cast("bigint").alias("failures"),
+    )
+
+
 def _unique_check(model: str, df: DataFrame, column: str) -> DataFrame:
     """Number of distinct non-NULL values that occur more than once."""
     return check_unique(df, column).agg(F.count(F.lit(1)).alias("failures")).select(
@@ -188,10 +177,12 @@ def quality_report(models: dict[str, DataFrame], checks=WAREHOUSE_CHECKS) -> Dat
     for c in checks:
         if c.kind == "unique":
             parts.append(_unique_check(c.model, models[c.model], c.column))
+        elif c.kind == "relationships":
+            parts.append(_relationship_check(models[c.model], c, models))
         else:
             per_model.setdefault(c.model, []).append(c)
     for model, group in per_model.items():
-        parts.append(_model_checks(model, models[model], group, models))
+        parts.append(_null_checks(model, models[model], group))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
@@ -307,15 +298,13 @@ def orphan_reference_report(staged: dict[str, DataFrame]) -> DataFrame:
     """Orphan rows, orphan values and NULL rows for every implied relationship."""
     parts = []
     for child_t, child_c, parent_t, parent_c in RAW_RELATIONSHIPS:
-        keys = staged[parent_t].select(F.col(parent_c).alias("__key")).distinct().withColumn("__hit", F.lit(1))
-        child = staged[child_t].select(F.col(child_c).alias("v"))
-        joined = child.join(keys, child["v"] == keys["__key"], "left")
-        orphan = F.col("v").isNotNull() & F.col("__hit").isNull()
+        counts = _value_counts(staged[child_t], child_c, staged[parent_t], parent_c)
+        orphan = F.col("value").isNotNull() & ~F.col("known")
         parts.append(
-            joined.agg(
-                F.count_if(orphan).alias("orphan_rows"),
-                F.countDistinct(F.when(orphan, F.col("v"))).alias("orphan_values"),
-                F.count_if(F.col("v").isNull()).alias("null_rows"),
+            counts.agg(
+                F.coalesce(F.sum(F.when(orphan, F.col("rows"))), F.lit(0)).alias("orphan_rows"),
+                F.count_if(orphan).alias("orphan_values"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("null_rows"),
             ).select(
                 F.lit(child_t).alias("child_table"),
                 F.lit(child_c).alias("child_column"),

@@ -135,3 +135,24 @@ def test_compacting_the_fact_keeps_its_rows(spark, data_root, tmp_path):
     after = sorted(map(repr, inc.compact_fact(store).collect()))
     assert after == before
     assert isinstance(store.entry(inc.FACT), str)
+
+
+def test_runs_of_several_modes_share_one_store(spark, tmp_path):
+    from starmart.sources.snapshots import SnapshotStore
+
+    def landed(*rows):
+        # Made-up events: (id, session, minute, seconds, day landed).
+        frame = [(i, 1, s, 10, _ts(12, 1, 0, m), "watch", t, 0, 0, 0, 0, 0, _ts(12, d, 1, 0)) for i, s, m, t, d in rows]
+        return spark.createDataFrame(frame, SCHEMA + ", ingested_ts timestamp")
+
+    def seconds(frame):
+        return sorted((r["session_id"] or "", r["time_spent_seconds"]) for r in frame.collect())
+
+    store = SnapshotStore(spark, str(tmp_path / "fact"))
+    first = [(1, None, 1, 5, 1), (2, "a", 2, 7, 1)]
+    late = [*first, (3, None, 0, 1, 2)]
+    newer = [*late, (4, "a", 9, 2, 3)]
+    assert seconds(inc.update_fact(store, landed(*first), "arrival", _ts(12, 1, 0, 0))) == [("", 5), ("a", 7)]
+    assert seconds(inc.update_fact(store, landed(*late), "arrival", _ts(12, 2, 0, 0))) == [("", 6), ("a", 7)]
+    assert seconds(inc.update_fact(store, landed(*newer), "recompute")) == [("", 6), ("a", 9)]
+    assert seconds(inc.update_fact(store, landed(*newer), "recompute")) == [("", 6), ("a", 9)]
