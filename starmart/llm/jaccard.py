@@ -1,9 +1,14 @@
 """Documents whose sets of word n-grams are nearly equal, found exactly.
 
-Two sets with Jaccard similarity t or more share a token among the first few tokens of each, under
-every global order of tokens. One order, with the rarest tokens first, brings candidates together:
-documents of similar size joined by shared prefix tokens form a family, which one task reads. There a
-pair must also share a prefix token under each of the other orders before its sets are compared.
+A set that links with another at Jaccard similarity t lacks at most a share 1 - t of its tokens there. So
+under any global order of tokens, two such sets share one of the first few tokens of each, and few of a
+set's tokens are its own alone. Three orders filter in turn, each what the last one left:
+
+* by hash: of the tokens in the lowest part of the hash range, too many are a set's own;
+* rarest first, counted over the sets still open: sets of similar size that share a first token form a family;
+* by other hashes, inside the task that reads a family: a pair must share a first token under each.
+
+Only pairs that pass all of them have their sets compared.
 """
 
 from __future__ import annotations
@@ -13,55 +18,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.common import checkpointed, components, in_blocks, keyed_texts, most_frequent
+from starmart.llm.common import checkpointed, components, in_blocks, keyed_texts
 from starmart.llm.words import MULTIPLIER, Words, mix, ngrams, text_slices
 
 OTHER_ORDERS = 2
-FREQUENT_WORDS = 1_500_000
-FREQUENT_GRAMS = 1_000_000
-TOKENS_KEPT = 8_000_000
-FAMILY_SHINGLES = 6_000_000
-
-
-class Rarity:
-    """Ranks n-grams by how often they are likely to occur: the top bits of a token are its rank.
-
-    `words` and `grams` are the corpus's most frequent ones, sorted; a word's weight is the logarithm
-    of its count, and an n-gram ranks as its rarest word, which it cannot outnumber. Frequent n-grams come last.
-    """
-
-    def __init__(self, words: np.ndarray, weights: np.ndarray, grams: np.ndarray):
-        self.words, self.weights, self.grams = words, weights, grams
-
-    def ranked(self, hashes: np.ndarray, grams: np.ndarray, size: int) -> np.ndarray:
-        known, at = _found(self.words, hashes)
-        weight = np.where(known, self.weights[at], 0) if len(self.words) else np.zeros(len(hashes), np.uint16)
-        rank = weight[: len(grams)].copy()
-        for k in range(1, size):
-            rank = np.minimum(rank, weight[k : k + len(grams)])
-        rank = np.minimum(rank, 1022).astype(np.uint64)
-        rank[_found(self.grams, grams)[0]] = 1023
-        return (rank << np.uint64(54)) | (grams >> np.uint64(10))
-
+FIRST_SHARE = 1.5
+FAMILY_SHINGLES = 3_000_000
 
-def _found(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each value is in the sorted table, and where."""
-    if not len(table):
-        return np.zeros(len(values), bool), np.zeros(len(values), np.int64)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return table[at] == values, at
 
-
-def shingle_sets(texts: pa.Array, size: int, rarity: Rarity | None = None) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's word n-grams; a shorter text is one n-gram."""
     words = Words(texts, lower=True)
     hashes = words.hashes()
     grams = ngrams(hashes, size)
-    if rarity:
-        grams = rarity.ranked(hashes, grams, size)
     out = []
     for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
         if b - a >= size:
@@ -76,65 +48,54 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
-def _frequent(size: int):
-    """Words and n-grams that come up several times in a partition, or in the millions of them kept at once."""
-
-    def often(parts: list[tuple[np.ndarray, np.ndarray]], is_word: bool) -> pa.RecordBatch:
-        tokens, counts = _merged(parts)
-        chosen = counts > 1
-        return pa.RecordBatch.from_pydict({
-            "token": tokens[chosen].view(np.int64), "is_word": np.full(int(chosen.sum()), is_word), "n": counts[chosen],
-        })
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: dict[bool, list] = {True: [], False: []}
-        for batch in batches:
-            for part in text_slices(batch):
-                hashes = Words(part["text"], lower=True).hashes()
-                for is_word, tokens in ((True, hashes), (False, ngrams(hashes, size))):
-                    kept[is_word].append(np.unique(tokens, return_counts=True))
-                    if sum(len(t) for t, _ in kept[is_word]) > TOKENS_KEPT:
-                        yield often(kept[is_word], is_word)
-                        kept[is_word] = []
-        for is_word, parts in kept.items():
-            if parts:
-                yield often(parts, is_word)
-
-    return run
-
-
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    tokens, counts = (np.concatenate(column) for column in zip(*parts))
-    order = np.argsort(tokens, kind="stable")
-    tokens, counts = tokens[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]])) if len(tokens) else order
-    return tokens[first], np.add.reduceat(counts, first) if len(first) else counts
-
-
-def _prefixes(size: int, percent: int, rarity: Rarity):
-    """Set size, signature and rarest tokens of each document."""
+def _outlines(size: int, percent: int):
+    """Size, identity and lowest tokens of each document's set; FIRST_SHARE times as many as a partner may lack."""
+    limit = np.uint64(min(FIRST_SHARE * (100 - percent) / 100, 0.999) * 2**64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                sets = shingle_sets(part["text"], size, rarity)
-                firsts = [s[: prefix_length(len(s), percent)] for s in sets]
+                sets = shingle_sets(part["text"], size)
                 bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
                 whole = np.concatenate(sets)
-                sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(whole ^ salt))]) for salt in (MULTIPLIER, np.uint64(1))]
-                signature = np.stack([x[bounds[1:]] - x[bounds[:-1]] for x in sums], axis=1)
+                member = np.diff(bounds).astype(np.uint64)
+                for salt in (MULTIPLIER, np.uint64(1)):
+                    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(whole ^ salt))])
+                    member = mix(member ^ (sums[bounds[1:]] - sums[bounds[:-1]]))
+                low = whole < limit
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part["doc_id"],
                     "text_key": part["text_key"],
                     "n_shingles": np.diff(bounds).astype(np.int64),
-                    "signature": pa.array([row.tobytes() for row in signature], pa.binary()),
+                    "member": member.view(np.int64),
                     "tokens": pa.ListArray.from_arrays(
-                        np.concatenate([[0], np.cumsum([len(f) for f in firsts])]).astype(np.int32), np.concatenate(firsts).view(np.int64)),
+                        np.concatenate([[0], np.cumsum(low)])[bounds].astype(np.int32), whole[low].view(np.int64)),
                 })
 
     return run
 
 
+def _whole_sets(size: int):
+    """All tokens of each listed text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                sets = [s.tobytes() for s in shingle_sets(part["text"], size)]
+                yield pa.RecordBatch.from_pydict({"member": part["member"], "tokens": pa.array(sets, pa.binary())})
+
+    return run
+
+
+def _one_a_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each token of each set."""
+    for batch in batches:
+        for part in text_slices(batch, "tokens"):
+            sets = [np.frombuffer(t.as_buffer(), np.int64) for t in part["tokens"]]
+            members = np.repeat(part["member"].to_numpy(), [len(s) for s in sets])
+            yield pa.RecordBatch.from_pydict({"member": members, "token": np.concatenate(sets)})
+
+
 class _Postings:
     """Which sets hold which tokens: counts the tokens that one set shares with all others."""
 
@@ -186,7 +147,7 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def _linked(size: int, percent: int):
+def _linked(percent: int):
     """Links within each family of a partition sorted by family."""
 
     def links(members: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -196,28 +157,29 @@ def _linked(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, members, sets = None, [], []
         for batch in batches:
-            for part in text_slices(batch):
-                for family, member, tokens in zip(part["family"].to_pylist(), part["member"].to_pylist(), shingle_sets(part["text"], size)):
+            for part in text_slices(batch, "tokens"):
+                for family, member, tokens in zip(part["family"].to_pylist(), part["member"].to_pylist(), part["tokens"].to_pylist()):
                     if family != current and members:
                         yield links(members, sets)
                         members, sets = [], []
                     current = family
                     members.append(member)
-                    sets.append(tokens)
+                    sets.append(np.frombuffer(tokens, np.uint64))
         if members:
             yield links(members, sets)
 
     return run
 
 
-def _rarity(documents: DataFrame, size: int) -> Rarity:
-    """Counts of all documents' frequent words and n-grams, a bounded number of each."""
-    counts = checkpointed(documents.select("text").mapInArrow(_frequent(size), "token long, is_word boolean, n long").groupBy(
-        "token", "is_word").agg(F.sum("n").alias("n")), "frequent")
-    words, grams = most_frequent(counts.where("is_word"), FREQUENT_WORDS), most_frequent(counts.where("not is_word"), FREQUENT_GRAMS)
-    order = np.argsort(tokens := words["token"].to_numpy().view(np.uint64))
-    weights = np.log2(words["n"].to_numpy()) * 16
-    return Rarity(tokens[order], weights[order].astype(np.uint16), np.sort(grams["token"].to_numpy().view(np.uint64)))
+def _open_sets(sets: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """Sets that may have a partner, as they hold fewer `tokens` alone than a partner may lack.
+
+    Adds room: how many of a set's first tokens are left to share. `tokens` has rows (member, token).
+    """
+    alone = tokens.groupBy("token").agg(F.min("member").alias("member"), F.max("member").alias("last")).where("member = last")
+    counts = alone.groupBy("member").agg(F.count("*").alias("alone"))
+    room = F.expr(f"n_shingles - ({percent} * n_shingles + 99) div 100 + 1 - coalesce(alone, 0)")
+    return sets.join(counts, "member", "left").withColumn("room", room).where("room > 0").drop("alone")
 
 
 def _size_class(percent: int) -> Column:
@@ -231,11 +193,17 @@ def _windows(percent: int) -> Column:
     return F.array(_size_class(percent), _size_class(percent) - 1)
 
 
-def _families(sets: DataFrame, percent: int) -> DataFrame:
-    """Sets of similar size that shared first tokens join: (node, component), a node being a set in a window."""
-    tokens = sets.select("member", "n_shingles", F.explode("tokens").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("member").alias("b"), F.max("member").alias("last")).where("b < last")
-    common = checkpointed(tokens.join(shared.select("token"), "token"), "shared").select(
+def _first_tokens(sets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The rarest tokens of each set that others hold too, as many as it has room for."""
+    shared = tokens.groupBy("token").agg(F.count("*").alias("n"), F.min("member").alias("b"), F.max("member").alias("last"))
+    ranked = tokens.join(shared.where("b < last").select("token", "n"), "token").join(sets.select("member", "n_shingles", "room"), "member")
+    order = Window.partitionBy("member").orderBy("n", "token")
+    return ranked.withColumn("rank", F.dense_rank().over(order)).where("rank <= room").select("member", "n_shingles", "token")
+
+
+def _families(first: DataFrame, percent: int) -> DataFrame:
+    """Sets of similar size that share first tokens join: (node, component), a node being a set in a window."""
+    common = checkpointed(first, "first").select(
         "token", "member", _size_class(percent).alias("class"), F.explode(_windows(percent)).alias("window")
     )
     # Two sets of one class meet in the window that begins with it, so tokens of the upper class alone join nothing.
@@ -258,27 +226,31 @@ def shingle_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     texts = keyed_texts(documents.select("doc_id", "text"))
     found = checkpointed(
         texts.mapInArrow(
-            _prefixes(size, percent, _rarity(texts, size)),
-            "doc_id long, text_key long, n_shingles long, signature binary, tokens array<long>",
+            _outlines(size, percent), "doc_id long, text_key long, n_shingles long, member long, tokens array<long>"
         ),
-        "prefixes",
+        "outlines",
     )
     # Equal sets are one member; a text with that set stands for it.
-    member = F.xxhash64("signature", "n_shingles")
-    sets = found.where("n_shingles > 0").groupBy("signature", "n_shingles").agg(
-        F.min(F.struct("text_key", "doc_id")).alias("chosen"), F.first("tokens").alias("tokens")
-    ).select(member.alias("member"), "n_shingles", "chosen.*", "tokens")
-    families = _families(sets, percent)
-    sized = sets.drop("tokens").withColumn("window", F.explode(_windows(percent))).withColumn("node", F.xxhash64("member", "window")).join(families, "node")
-    chosen = in_blocks(sized, "component", "member", FAMILY_SHINGLES, "n_shingles").select(
-        "member", F.col("text_key").alias("_key"), F.col("doc_id").alias("_id"), F.xxhash64("component", "i", "j").alias("family")
+    sets = found.where("n_shingles > 0").groupBy("member", "n_shingles").agg(F.min(F.struct("text_key", "doc_id")).alias("chosen"))
+    lowest = found.select("member", F.explode("tokens").alias("token"))
+    likely = checkpointed(_open_sets(sets, lowest, percent).drop("room"), "likely")
+    chosen = likely.select("member", F.col("chosen.text_key").alias("_key"), F.col("chosen.doc_id").alias("_id"))
+    whole = checkpointed(
+        texts.join(chosen, (texts["text_key"] == chosen["_key"]) & texts["doc_id"].eqNullSafe(chosen["_id"]))
+        .select("member", "text").mapInArrow(_whole_sets(size), "member long, tokens binary"),
+        "sets",
     )
-    one = texts.join(chosen, (texts["text_key"] == chosen["_key"]) & texts["doc_id"].eqNullSafe(chosen["_id"]))
-    links = one.select("family", "member", "text").repartition("family").sortWithinPartitions("family").mapInArrow(
-        _linked(size, percent), "a long, b long"
+    tokens = whole.mapInArrow(_one_a_row, "member long, token long")
+    still = checkpointed(_open_sets(likely, tokens, percent), "open")
+    families = _families(_first_tokens(still, tokens), percent)
+    sized = still.withColumn("window", F.explode(_windows(percent))).withColumn("node", F.xxhash64("member", "window")).join(families, "node")
+    dealt = in_blocks(sized, "component", "member", FAMILY_SHINGLES, "n_shingles").select(
+        "member", F.xxhash64("component", "i", "j").alias("family")
     )
+    links = whole.join(dealt, "member").select("family", "member", "tokens").repartition("family").sortWithinPartitions(
+        "family").mapInArrow(_linked(percent), "a long, b long")
     groups = components(links)
-    grouped = found.select("doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, member).alias("member")).join(
+    grouped = found.select("doc_id", "text_key", "n_shingles", F.expr("if(n_shingles > 0, member, null)").alias("member")).join(
         groups.withColumnRenamed("node", "member"), "member", "left"
     ).withColumn("group", F.coalesce("component", "member"))
     names = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
