@@ -8,7 +8,8 @@ set's tokens are its own alone. Three orders filter in turn, each what the last
 * rarest first, counted over the sets still open: sets of similar size that share a first token form a family;
 * by other hashes, inside the task that reads a family: a pair must share a first token under each.
 
-Only pairs that pass all of them have their sets compared.
+Only pairs that pass all of them have their sets compared. As linked sets are of similar size, the first two
+orders look at bands of sizes one by one: an n-gram that recurs by chance in a much longer text is no sign of a partner.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from starmart.llm.common import checkpointed, components, in_blocks, keyed_texts
 from starmart.llm.words import MULTIPLIER, Words, mix, ngrams, text_slices
 
 OTHER_ORDERS = 2
-FIRST_SHARE = 1.5
+EXTRA_SHARE = 0.1
+BAND_CLASSES = 5
 FAMILY_SHINGLES = 3_000_000
 
 
@@ -49,8 +51,8 @@ def prefix_length(n: int, percent: int) -> int:
 
 
 def _outlines(size: int, percent: int):
-    """Size, identity and lowest tokens of each document's set; FIRST_SHARE times as many as a partner may lack."""
-    limit = np.uint64(min(FIRST_SHARE * (100 - percent) / 100, 0.999) * 2**64)
+    """Size, identity and lowest tokens of each document's set: the share that a partner may lack, and EXTRA_SHARE."""
+    limit = np.uint64(min((100 - percent) / 100 + EXTRA_SHARE, 0.999) * 2**64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,24 +78,25 @@ def _outlines(size: int, percent: int):
 
 
 def _whole_sets(size: int):
-    """All tokens of each listed text."""
+    """All tokens of each listed text, with the bands to search."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 sets = [s.tobytes() for s in shingle_sets(part["text"], size)]
-                yield pa.RecordBatch.from_pydict({"member": part["member"], "tokens": pa.array(sets, pa.binary())})
+                yield pa.RecordBatch.from_pydict({"member": part["member"], "bands": part["bands"], "tokens": pa.array(sets, pa.binary())})
 
     return run
 
 
 def _one_a_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each token of each set."""
+    """Each token of each set, told apart by band through `salt`."""
     for batch in batches:
         for part in text_slices(batch, "tokens"):
             sets = [np.frombuffer(t.as_buffer(), np.int64) for t in part["tokens"]]
-            members = np.repeat(part["member"].to_numpy(), [len(s) for s in sets])
-            yield pa.RecordBatch.from_pydict({"member": members, "token": np.concatenate(sets)})
+            lengths = [len(s) for s in sets]
+            tokens = np.concatenate(sets) ^ np.repeat(part["salt"].to_numpy(), lengths)
+            yield pa.RecordBatch.from_pydict({"node": np.repeat(part["node"].to_numpy(), lengths), "token": tokens})
 
 
 class _Postings:
@@ -171,21 +174,37 @@ def _linked(percent: int):
     return run
 
 
-def _open_sets(sets: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """Sets that may have a partner, as they hold fewer `tokens` alone than a partner may lack.
+def _holders(tokens: DataFrame) -> DataFrame:
+    """How many nodes hold each token, and the first and last of them; a node is a set in a band."""
+    return tokens.groupBy("token").agg(F.count("*").alias("n"), F.min("node").alias("node"), F.max("node").alias("last"))
 
-    Adds room: how many of a set's first tokens are left to share. `tokens` has rows (member, token).
+
+def _open_sets(sets: DataFrame, holders: DataFrame, percent: int) -> DataFrame:
+    """Sets that may have a partner in a band, as they hold fewer tokens alone there than a partner may lack.
+
+    Adds room: how many of a set's first tokens are left to share.
     """
-    alone = tokens.groupBy("token").agg(F.min("member").alias("member"), F.max("member").alias("last")).where("member = last")
-    counts = alone.groupBy("member").agg(F.count("*").alias("alone"))
+    alone = holders.where("node = last")
+    counts = alone.groupBy("node").agg(F.count("*").alias("alone"))
     room = F.expr(f"n_shingles - ({percent} * n_shingles + 99) div 100 + 1 - coalesce(alone, 0)")
-    return sets.join(counts, "member", "left").withColumn("room", room).where("room > 0").drop("alone")
+    return sets.join(counts, "node", "left").withColumn("room", room).where("room > 0").drop("alone")
+
+
+def _class_width(percent: int) -> float:
+    """How far the logarithms of linked sets' sizes can lie apart, with room for rounding."""
+    return max(-math.log(percent / 100), 0.01) * 1.000001
 
 
 def _size_class(percent: int) -> Column:
     """Sets that link are in the same class or in neighbouring ones."""
-    width = max(-math.log(percent / 100), 0.01) * 1.000001
-    return F.floor(F.log("n_shingles") / width).cast("int")
+    return F.floor(F.log("n_shingles") / _class_width(percent)).cast("int")
+
+
+def _in_bands(sets: DataFrame, percent: int) -> DataFrame:
+    """A row (node, band) for each band of a set: its own, and the one below if that may hold a partner."""
+    width = _class_width(percent)
+    bands = [F.floor((F.log("n_shingles") - below) / (BAND_CLASSES * width)).cast("int") for below in (0.0, width)]
+    return sets.withColumn("band", F.explode(F.array_distinct(F.array(*bands)))).withColumn("node", F.xxhash64("member", "band"))
 
 
 def _windows(percent: int) -> Column:
@@ -193,11 +212,12 @@ def _windows(percent: int) -> Column:
     return F.array(_size_class(percent), _size_class(percent) - 1)
 
 
-def _first_tokens(sets: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The rarest tokens of each set that others hold too, as many as it has room for."""
-    shared = tokens.groupBy("token").agg(F.count("*").alias("n"), F.min("member").alias("b"), F.max("member").alias("last"))
-    ranked = tokens.join(shared.where("b < last").select("token", "n"), "token").join(sets.select("member", "n_shingles", "room"), "member")
-    order = Window.partitionBy("member").orderBy("n", "token")
+def _first_tokens(sets: DataFrame, tokens: DataFrame, holders: DataFrame) -> DataFrame:
+    """The rarest tokens of each set that others in the band hold too, as many as it has room for."""
+    shared = holders.where("node < last").select("token", "n")
+    rooms = sets.select("node", "member", "n_shingles", "room")
+    ranked = tokens.join(shared, "token").join(rooms, "node")
+    order = Window.partitionBy("node").orderBy("n", "token")
     return ranked.withColumn("rank", F.dense_rank().over(order)).where("rank <= room").select("member", "n_shingles", "token")
 
 
@@ -232,18 +252,26 @@ def shingle_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     )
     # Equal sets are one member; a text with that set stands for it.
     sets = found.where("n_shingles > 0").groupBy("member", "n_shingles").agg(F.min(F.struct("text_key", "doc_id")).alias("chosen"))
-    lowest = found.select("member", F.explode("tokens").alias("token"))
-    likely = checkpointed(_open_sets(sets, lowest, percent).drop("room"), "likely")
-    chosen = likely.select("member", F.col("chosen.text_key").alias("_key"), F.col("chosen.doc_id").alias("_id"))
+    salt = F.xxhash64("band")
+    lowest = _in_bands(found.where("n_shingles > 0").select("member", "n_shingles", "tokens"), percent).select(
+        "node", salt.alias("salt"), F.explode("tokens").alias("token")
+    ).select("node", F.col("token").bitwiseXOR(F.col("salt")).alias("token"))
+    likely = checkpointed(_open_sets(_in_bands(sets, percent), _holders(lowest), percent).drop("room"), "likely")
+    chosen = likely.groupBy("member", F.col("chosen.text_key").alias("_key"), F.col("chosen.doc_id").alias("_id")).agg(
+        F.collect_list("band").alias("bands")
+    )
     whole = checkpointed(
         texts.join(chosen, (texts["text_key"] == chosen["_key"]) & texts["doc_id"].eqNullSafe(chosen["_id"]))
-        .select("member", "text").mapInArrow(_whole_sets(size), "member long, tokens binary"),
+        .select("member", "bands", "text").mapInArrow(_whole_sets(size), "member long, bands array<int>, tokens binary"),
         "sets",
     )
-    tokens = whole.mapInArrow(_one_a_row, "member long, token long")
-    still = checkpointed(_open_sets(likely, tokens, percent), "open")
-    families = _families(_first_tokens(still, tokens), percent)
-    sized = still.withColumn("window", F.explode(_windows(percent))).withColumn("node", F.xxhash64("member", "window")).join(families, "node")
+    banded = whole.withColumn("band", F.explode("bands")).select(F.xxhash64("member", "band").alias("node"), salt.alias("salt"), "tokens")
+    tokens = banded.mapInArrow(_one_a_row, "node long, token long")
+    holders = checkpointed(_holders(tokens), "holders")
+    still = checkpointed(_open_sets(likely, holders, percent), "open")
+    families = _families(_first_tokens(still, tokens, holders), percent)
+    members = still.select("member", "n_shingles").distinct()
+    sized = members.withColumn("window", F.explode(_windows(percent))).withColumn("node", F.xxhash64("member", "window")).join(families, "node")
     dealt = in_blocks(sized, "component", "member", FAMILY_SHINGLES, "n_shingles").select(
         "member", F.xxhash64("component", "i", "j").alias("family")
     )
