@@ -65,8 +65,20 @@ def _hashed(tables: int, scale: float):
     return run
 
 
+def _merge(root: np.ndarray, p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Joins the groups of all pairs (p, q), where `root` names the first vector of each one's group."""
+    while True:
+        low, high = np.minimum(root[p], root[q]), np.maximum(root[p], root[q])
+        apart = low < high
+        if not apart.any():
+            return root
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] != root).any():
+            root = root[root]
+
+
 def _compared(threshold: float):
-    """Sums up each vector's links within one cell; a pair counts in the first cell it shares."""
+    """Each vector's links within one cell and the first vector they lead to; a pair counts in the smallest cell it shares."""
 
     def run(key: tuple, rows: pa.Table) -> pa.Table:
         cell, i, j = (k.as_py() for k in (key[1], key[2], key[3]))
@@ -85,11 +97,11 @@ def _compared(threshold: float):
             for b in range(0, len(left), 20_000):
                 p, q = left[b : b + 20_000], right[b : b + 20_000]
                 shared = own[p][:, :, None] == own[q][:, None, :]
-                first = own[p, np.argmax(shared.any(axis=2), axis=1)] == cell
-                p, q = p[first], q[first]
+                least = np.where(shared.any(axis=2), own[p], np.iinfo(np.int64).max).min(axis=1)
+                p, q = p[least == cell], q[least == cell]
                 np.add.at(links, p, copies[q])
                 np.add.at(links, q, copies[p])
-                np.minimum.at(root, q, p)
+                root = _merge(root, p, q)
         member = np.asarray(rows["member"])
         return pa.table({"a": member, "b": member[root], "links": links})
 

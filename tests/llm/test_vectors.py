@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 
 from starmart.llm import lattice
 from starmart.llm.lattice import lattice_points, link_vectors
@@ -99,6 +100,28 @@ def test_links_equal_comparing_every_pair(spark):
     check(spark, made_up(1))
 
 
+def test_links_that_meet_in_a_later_vector():
+    angles, cells = np.radians([0, 20, 10]), [[7, 5], [5, 7], [7, 5]]
+    for cell, links in ((5, [1, 1, 2]), (7, [0, 0, 0])):
+        rows = pa.table({
+            "embedding": [[np.cos(a), np.sin(a)] for a in angles], "cells": cells, "member": [10, 11, 12], "block": [0] * 3, "copies": [1] * 3,
+        })
+        found = lattice._compared(0.98)(tuple(map(pa.scalar, (0, cell, 0, 0))), rows)
+        assert found["links"].to_pylist() == links
+        assert found["b"].to_pylist() == ([10] * 3 if cell == 5 else [10, 11, 12])
+
+
+def test_chains_are_one_component(spark):
+    rng, rows = np.random.default_rng(5), []
+    for chain in range(150):
+        a, b = np.linalg.qr(rng.normal(size=(16, 2)))[0].T
+        steps = [np.cos(t) * a + np.sin(t) * b for t in np.radians(9) * np.arange(5)]
+        rows += [(chain * 5 + int(k), [float(x) for x in steps[i]], chain) for i, k in enumerate(rng.permutation(5))]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert {r.vec_id: r.component_id for r in found} == {v: v // 5 * 5 for v, _, _ in rows}
+    assert sorted(r.vec_id for r in found if r.kept) == list(range(0, 750, 5))
+
+
 def test_hot_cells_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(lattice, "CELL_BLOCK", 16)
     check(spark, made_up(2))
