@@ -234,15 +234,8 @@ def _families(first: DataFrame, percent: int) -> DataFrame:
     return components(near.select(F.xxhash64("member", "window").alias("a"), F.xxhash64("b", "window").alias("b")).distinct())
 
 
-def shingle_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Size of each document's n-gram set and the group it belongs to.
-
-    Documents link when they share percent / 100 of their distinct n-grams, and groups are what links
-    connect. Returns doc_id, text_key (see `keyed_texts`), n_shingles and component_id, the smallest
-    doc_id of the group. Words are compared with A-Z in lower case; a text with fewer than `size` words
-    is one n-gram; null and blank texts have none and stay alone. Rows with a null doc_id are
-    grouped too, but never name a group unless they are alone in it.
-    """
+def _grouped(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """(doc_id, text_key, n_shingles, group) of each row; a text without words has a null group."""
     texts = keyed_texts(documents.select("doc_id", "text"))
     found = checkpointed(
         texts.mapInArrow(
@@ -278,9 +271,21 @@ def shingle_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     links = whole.join(dealt, "member").select("family", "member", "tokens").repartition("family").sortWithinPartitions(
         "family").mapInArrow(_linked(percent), "a long, b long")
     groups = components(links)
-    grouped = found.select("doc_id", "text_key", "n_shingles", F.expr("if(n_shingles > 0, member, null)").alias("member")).join(
+    return found.select("doc_id", "text_key", "n_shingles", F.expr("if(n_shingles > 0, member, null)").alias("member")).join(
         groups.withColumnRenamed("node", "member"), "member", "left"
-    ).withColumn("group", F.coalesce("component", "member"))
+    ).select("doc_id", "text_key", "n_shingles", F.coalesce("component", "member").alias("group"))
+
+
+def shingle_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Size of each document's n-gram set and the group it belongs to.
+
+    Documents link when they share percent / 100 of their distinct n-grams, and groups are what links
+    connect. Returns doc_id, text_key (see `keyed_texts`), n_shingles and component_id, the smallest
+    doc_id of the group. Words are compared with A-Z in lower case; a text with fewer than `size` words
+    is one n-gram; null and blank texts have none and stay alone. Rows with a null doc_id are
+    grouped too, but never name a group unless they are alone in it.
+    """
+    grouped = _grouped(documents, size, percent)
     names = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(names, "group", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
@@ -288,16 +293,22 @@ def shingle_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
 
 
 def drop_near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group: the smallest doc_id, and of rows that share it the smallest text key.
+    """One row of each group: the smallest doc_id, and of rows that share it the smallest text key.
 
-    Documents without words are all kept, as nothing resembles them.
+    A null doc_id comes after all others. Of rows that repeat both, one stays. Documents without words are
+    all kept, as nothing resembles them.
     """
     columns = documents.columns
-    groups = shingle_groups(documents, size, percent).where("n_shingles > 0 and doc_id is not null")
-    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
-    gone = groups.join(kept, "component_id").where("struct(doc_id, text_key) != first").select("doc_id", "text_key").distinct()
+    texts = _grouped(documents, size, percent).where("group is not null").groupBy("group", "doc_id", "text_key").agg(F.count("*").alias("copies"))
+    texts = checkpointed(texts, "texts")
+    first = texts.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first"))
+    ranked = texts.join(first, "group").withColumn("chosen", F.expr("doc_id <=> first.doc_id and text_key = first.text_key"))
+    marked = checkpointed(ranked.where("not chosen or copies > 1").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "chosen"), "marked")
     keyed = keyed_texts(documents.select(F.struct(*map(_quoted, columns)).alias("row"), "doc_id", "text"))
-    return keyed.join(gone, ["doc_id", "text_key"], "left_anti").select("row.*")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    single = keyed.join(marked, same, "left_anti").select("row")
+    repeated = keyed.join(marked.where("chosen"), same).groupBy("doc_id", "text_key").agg(F.first("row").alias("row")).select("row")
+    return single.unionByName(repeated).select("row.*")
 
 
 def _quoted(name: str) -> str:

@@ -70,3 +70,10 @@ def test_keeps_one_document_of_each_group(spark):
     out = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string, family string"))
     assert out.columns == ["doc_id", "text", "family"]
     assert sorted(r.doc_id for r in out.collect()) == [2, 4, 5, 6]
+
+
+def test_keeps_one_of_repeated_rows(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, "g h i j k l"), (None, "g h i j k l"), (None, "m n o p q r")]
+    rows += [(7, "one two three four five six"), (7, "quite another text under that number"), (8, ""), (8, "")]
+    out = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([*{r for r in rows if r != (None, "a b c d e f")}, (8, "")], key=str)
