@@ -24,14 +24,20 @@ TOKEN = re.compile(
     r"|<[!?/][^>]*>",
     re.I | re.S,
 )
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-# Elements that never hold article text, and words in class, id or role that say the same.
-NO_TEXT = set("nav footer aside form button select dialog menu object".split())
+NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+# Elements that never hold article text, and those that do only if they are wrapped around it.
+NO_TEXT = set("nav footer aside button select menu object".split())
+DOUBTFUL = set("form dialog".split())
+# Whole names in class or id, and roles, that say the same as a doubtful element.
 NO_TEXT_NAMES = set(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices"
-    " alert popup modal newsletter subscribe nav navbar navigation menu breadcrumb breadcrumbs pagination pager sidebar aside footer"
-    " masthead comment comments disqus replies share sharing social related recommended login signup search".split()
+    "ad ads advert adverts advertisement advertisements advertising ad-banner ad-container ad-slot ad-unit ad-wrapper sponsored promo"
+    " cookie-banner cookie-bar cookie-consent cookie-notice cookies gdpr popup modal newsletter newsletter-signup subscribe"
+    " nav navbar navigation main-nav site-nav menu main-menu breadcrumb breadcrumbs pagination pager sidebar footer site-footer masthead"
+    " comments comment-list comments-area comments-section disqus disqus_thread share-buttons share-links social-links social-share"
+    " related-articles related-links related-posts search-box search-form login-form".split()
 )
+NO_TEXT_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
+HOLDERS = set("body html article main h1 h2 h3 h4 h5 h6".split())
 BLOCKS = set(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main"
     " nav ol p pre section summary table tbody td tfoot th thead tr ul aside footer form".split()
@@ -41,6 +47,14 @@ TEMPLATES = set("div section header nav aside footer form figure".split())
 SPACE = re.compile(r"\s+")
 
 
+def _named(attributes: str) -> bool:
+    """Whether class, id or role says that the element holds no article text."""
+    return any(
+        not (NO_TEXT_ROLES if name.lower() == "role" else NO_TEXT_NAMES).isdisjoint(value.strip("\"'").lower().split())
+        for name, value in NAMES.findall(attributes)
+    )
+
+
 class Page:
     """Blocks of text, each with the elements around it, and the subtrees a template may hold."""
 
@@ -65,17 +79,17 @@ class Page:
                     for k in opened[match:]:
                         self.spans[k][3] = at
                     del opened[match:]
-            elif tag and tag not in EMPTY and (tag in BLOCKS or tag in NO_TEXT or found["attributes"]):
+            elif tag and tag not in EMPTY and (tag in BLOCKS or tag in NO_TEXT or tag in DOUBTFUL or found["attributes"]):
                 if tag == "p" and opened and self.spans[opened[-1]][0] == "p":
                     self.spans[opened.pop()][3] = found.start()
-                names = {w for m in NAMES.findall(found["attributes"]) for w in re.split(r"[^a-z0-9]+", m.lower())} if "=" in found["attributes"] else set()
-                dropped = tag in NO_TEXT or bool(names & NO_TEXT_NAMES) and tag not in ("body", "html", "article", "main")
+                dropped = tag in NO_TEXT or tag in DOUBTFUL or tag not in HOLDERS and "=" in found["attributes"] and _named(found["attributes"])
                 if dropped:
                     self._block(parts, opened)
                 opened.append(len(self.spans))
                 self.spans.append([tag, dropped, found.start(), len(html)])
         parts.append(html[at:])
         self._block(parts, opened)
+        self._keep_wrappers()
 
     def _block(self, parts: list[str], opened: list[int], ends: bool = True) -> None:
         if ends and parts:
@@ -84,32 +98,48 @@ class Page:
                 self.blocks.append((text, tuple(opened)))
             parts.clear()
 
-    def main(self) -> int | None:
+    def _keep_wrappers(self) -> None:
+        """An element that its name alone would drop stays if most of the article's text is in it."""
+        doubtful = {k for k, span in enumerate(self.spans) if span[1] and span[0] not in NO_TEXT}
+        if doubtful:
+            sure = {k for k, span in enumerate(self.spans) if span[0] in NO_TEXT}
+            size, whole = self._sizes([b for b in self._inside() if sure.isdisjoint(b[1])])
+            for k in doubtful:
+                if 2 * size.get(k, 0) > whole:
+                    self.spans[k][1] = False
+
+    def _inside(self) -> list[tuple[str, tuple[int, ...]]]:
+        """Blocks of the marked article, or all."""
+        main = self.main()
+        return self.blocks if main is None else [b for b in self.blocks if any(self.spans[k][0] == main for k in b[1])]
+
+    @staticmethod
+    def _sizes(blocks: list[tuple[str, tuple[int, ...]]]) -> tuple[dict[int, int], int]:
+        """Length of the text in each element, and of all text."""
+        size: dict[int, int] = {}
+        for text, around in blocks:
+            for k in around:
+                size[k] = size.get(k, 0) + len(text)
+        return size, sum(len(text) for text, _ in blocks)
+
+    def main(self) -> str | None:
         """The kind of element that holds the article, if the page marks it."""
         tags = {span[0] for span in self.spans if not span[1]}
         return next((tag for tag in ("article", "main") if tag in tags), None)
 
     def templates(self) -> dict[int, int]:
         """Hash of each subtree that may belong to a template: none that holds the article or most of its text."""
-        main, size = self.main(), {}
-        inside = [b for b in self.blocks if main is None or any(self.spans[k][0] == main for k in b[1])]
-        for text, around in inside:
-            for k in around:
-                size[k] = size.get(k, 0) + len(text)
-        most = sum(len(text) for text, _ in inside) / 2
+        size, whole = self._sizes(self._inside())
         return {
             xxhash.xxh64_intdigest(self.html[start:end].encode()) - (1 << 63): k
-            for k, (tag, _, start, end) in enumerate(self.spans) if tag in TEMPLATES and size.get(k, 0) <= most
+            for k, (tag, _, start, end) in enumerate(self.spans) if tag in TEMPLATES and 2 * size.get(k, 0) <= whole
         }
 
     def text(self, recurring: set[int]) -> str:
         main = self.main()
         gone = {k for h, k in self.templates().items() if h in recurring} if recurring else set()
         gone |= {k for k, span in enumerate(self.spans) if span[1] or main and span[0] == "header" and not self._within(k, main)}
-        return "\n".join(
-            text for text, around in self.blocks
-            if gone.isdisjoint(around) and (main is None or any(self.spans[k][0] == main for k in around))
-        )
+        return "\n".join(text for text, around in self._inside() if gone.isdisjoint(around))
 
     def _within(self, k: int, tag: str) -> bool:
         return any(s[0] == tag and s[2] < self.spans[k][2] < s[3] for s in self.spans)

@@ -32,6 +32,13 @@ def test_elements_without_article_text():
     assert Page("<" * 5000 + '<a href="' * 2000).text(set())
 
 
+def test_names_do_not_take_article_text():
+    for name in ("content has-sidebar", "no-comments", "sidebar", "search-results"):
+        assert Page(f"<body><div class='{name}'><h1>Title</h1><p>All of the text</p></div><p>End</p></body>").text(set()) == "Title\nAll of the text\nEnd"
+    page = "<article><h2 id='related-work'>Related</h2><p>Some words on it</p><h2 id='search'>Search</h2><section id='notice-period'><p>More</p></section></article>"
+    assert Page(f"<form action='/'><div class='menu'>Home</div>{page}</form>").text(set()) == "Related\nSome words on it\nSearch\nMore"
+
+
 def test_template_of_a_host_goes(spark):
     # Made-up pages that share a box whose names say nothing.
     box = '<div class="x1"><p>Call us today</p></div>'
