@@ -15,6 +15,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.common import checkpointed
+
 RECURRING_PAGES = 10
 RECURRING_SHARE = 0.01
 TOKEN = re.compile(
@@ -127,17 +129,17 @@ class Page:
         tags = {span[0] for span in self.spans if not span[1]}
         return next((tag for tag in ("article", "main") if tag in tags), None)
 
-    def templates(self) -> dict[int, int]:
-        """Hash of each subtree that may belong to a template: none that holds the article or most of its text."""
+    def templates(self) -> list[tuple[int, int]]:
+        """Hash and number of each subtree that may belong to a template: none that holds the article or most of its text."""
         size, whole = self._sizes(self._inside())
-        return {
-            xxhash.xxh64_intdigest(self.html[start:end].encode()) - (1 << 63): k
+        return [
+            (xxhash.xxh64_intdigest(self.html[start:end].encode()) - (1 << 63), k)
             for k, (tag, _, start, end) in enumerate(self.spans) if tag in TEMPLATES and 2 * size.get(k, 0) <= whole
-        }
+        ]
 
     def text(self, recurring: set[int]) -> str:
         main = self.main()
-        gone = {k for h, k in self.templates().items() if h in recurring} if recurring else set()
+        gone = {k for h, k in self.templates() if h in recurring} if recurring else set()
         gone |= {k for k, span in enumerate(self.spans) if span[1] or main and span[0] == "header" and not self._within(k, main)}
         return "\n".join(text for text, around in self._inside() if gone.isdisjoint(around))
 
@@ -146,13 +148,18 @@ class Page:
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's subtrees with a hash of its text; the null subtree stands for the page."""
     for batch in batches:
-        hosts, hashes = [], []
+        hosts, hashes, contents = [], [], []
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
-            found = Page(html.as_py() or "").templates()
+            page = Page(html.as_py() or "")
+            found = {None, *(h for h, _ in page.templates())}
             hosts += [host] * len(found)
             hashes += found
-        yield pa.RecordBatch.from_pydict({"host": pa.array(hosts, pa.string()), "subtree": pa.array(hashes, pa.int64())})
+            contents += [xxhash.xxh64_intdigest(page.text(set()).encode()) - (1 << 63)] * len(found)
+        yield pa.RecordBatch.from_pydict({
+            "host": pa.array(hosts, pa.string()), "subtree": pa.array(hashes, pa.int64()), "content": pa.array(contents, pa.int64()),
+        })
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,16 +174,17 @@ def extract_main_text(pages: DataFrame, least_pages: int = RECURRING_PAGES, leas
     """Main text of every page: page_id, url, text and n_chars.
 
     `pages` has page_id, url and html. A subtree belongs to a host's template if at least `least_pages` pages
-    and `least_share` of the host's pages have it. Blocks are joined by a line break, white space inside a block is
+    and `least_share` of the host's pages have it, where pages of equal text count once. Blocks are joined by a line break, white space inside a block is
     one space, character references are decoded. A page that marks its article gives just that. Null and
     empty pages give an empty text; pages without a host in their url form one group.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     named = pages.select("page_id", "url", "html", host.alias("host"))
-    counts = named.groupBy("host").agg(F.count("*").alias("all"))
-    recurring = named.select("host", "html").mapInArrow(_subtrees, "host string, subtree long").groupBy("host", "subtree").agg(
-        F.count("*").alias("n")).where(F.col("n") >= least_pages)
-    templates = recurring.join(counts, "host").where(F.col("n") >= least_share * F.col("all"))
+    subtrees = named.select("host", "html").mapInArrow(_subtrees, "host string, subtree long, content long").distinct()
+    # Written once, as both the pages and their subtrees are read from it.
+    counts = checkpointed(subtrees.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("subtree").isNull() | (F.col("n") >= least_pages)), "subtrees")
+    sizes = counts.where("subtree is null").select("host", F.col("n").alias("all"))
+    templates = counts.where("subtree is not null").join(sizes, "host").where(F.col("n") >= least_share * F.col("all"))
     templates = templates.groupBy("host").agg(F.collect_list("subtree").alias("recurring"))
     return named.join(templates, "host", "left").select("page_id", "url", "html", "recurring").mapInArrow(
         _texts, "page_id long, url string, text string, n_chars long"

@@ -46,3 +46,13 @@ def test_template_of_a_host_goes(spark):
     rows += [(90, "http://b.example/", f"<body>{box}<p>Other</p></body>", "h"), (91, None, None, "h"), (92, "", "", None)]
     out = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, host string")).collect()}
     assert out[3] == "Page 3 says something of its own" and out[90] == "Call us today\nOther" and out[91] == out[92] == ""
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    # Made-up pages: one article under many addresses, and a box that stands twice in every page.
+    copy = "<body><div><p>First half</p></div><div><p>Other half</p></div></body>"
+    box = '<div class="x1"><p>Call us</p></div>'
+    rows = [(i, f"http://a.example/x?from={i}", copy) for i in range(40)]
+    rows += [(100 + i, "http://a.example/y", f"<body>{box}<p>Page {i} says something of its own</p>{box}</body>") for i in range(30)]
+    out = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {out[i] for i in range(40)} == {"First half\nOther half"} and out[103] == "Page 3 says something of its own"
