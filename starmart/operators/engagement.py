@@ -302,11 +302,13 @@ def author_performance(fact: DataFrame, stg_content: DataFrame) -> DataFrame:
             F.sum("completed_flag").alias("completions"),
         )
     )
-    counts = ["items_engaged", "interactions", "users", "time_spent_seconds", "completions"]
+    columns = ["items_engaged", "interactions", "users", "time_spent_seconds", "completions"]
+    # Nothing read is zero interactions, but no measured time.
+    values = [F.col(c) if c == "time_spent_seconds" else F.coalesce(c, F.lit(0)) for c in columns]
     return (
         published.join(engaged, F.col("author_id").eqNullSafe(F.col("_author")), "left")
-        .select("author_id", "items_published", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
-        .select("author_id", "items_published", *counts, _rate())
+        .select("author_id", "items_published", *[v.cast("bigint").alias(c) for c, v in zip(columns, values)])
+        .select("author_id", "items_published", *columns, _rate())
     )
 
 

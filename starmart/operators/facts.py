@@ -131,6 +131,44 @@ def drop_keys(fact: DataFrame, keys: DataFrame) -> DataFrame:
     return fact.join(keys, grain_match(fact, keys), "left_anti")
 
 
+def merge_fact_rows(old: DataFrame, delta: DataFrame, how: str = "full") -> DataFrame:
+    """Combine two fact rows of one key: the fact's aggregates are all mergeable.
+
+    ``how`` is ``full``, or ``right`` for the keys of ``delta`` only.
+    """
+    o, d = old.alias("o"), delta.alias("d")
+    cond = (
+        (F.col("o.user_id") == F.col("d.user_id"))
+        & F.col("o.session_id").eqNullSafe(F.col("d.session_id"))
+        & (F.col("o.content_id") == F.col("d.content_id"))
+    )
+
+    def add(c):
+        return F.when(F.col(f"o.{c}").isNull(), F.col(f"d.{c}")).when(
+            F.col(f"d.{c}").isNull(), F.col(f"o.{c}")
+        ).otherwise(F.col(f"o.{c}") + F.col(f"d.{c}"))
+
+    first = F.least("o.first_event_ts", "d.first_event_ts")
+    last = F.greatest("o.max_event_ts", "d.max_event_ts")
+    merged = o.join(d, cond, how).select(
+        F.coalesce("o.content_session_id", "d.content_session_id").alias("content_session_id"),
+        F.coalesce("o.user_id", "d.user_id").alias("user_id"),
+        F.coalesce("o.session_id", "d.session_id").alias("session_id"),
+        F.coalesce("o.content_id", "d.content_id").alias("content_id"),
+        first.alias("first_event_ts"),
+        last.alias("last_event_ts"),
+        last.alias("max_event_ts"),
+        date_key(F.to_date(first)).alias("date_id"),
+        add("time_spent_seconds").cast("int").alias("time_spent_seconds"),
+        add("scroll_count").cast("int").alias("scroll_count"),
+        F.greatest("o.completion_pct_max", "d.completion_pct_max").alias("completion_pct_max"),
+        F.greatest("o.completed_flag", "d.completed_flag").alias("completed_flag"),
+        F.greatest("o.live_game_flag", "d.live_game_flag").alias("live_game_flag"),
+        F.greatest("o.major_tournament_flag", "d.major_tournament_flag").alias("major_tournament_flag"),
+    )
+    return merged
+
+
 MATCH_RULES = {"replace": "content_session_id", "recompute": "content_session_id", "arrival": "grain"}
 
 
@@ -156,6 +194,17 @@ def incremental_delta(events: DataFrame, target: DataFrame, mode: str, since=Non
     raise ValueError(f"unknown mode {mode!r}; use 'replace', 'recompute' or 'arrival'")
 
 
+def arrival_delta(events: DataFrame, target: DataFrame, since) -> DataFrame:
+    """What ``incremental_delta`` gives for ``arrival``, read from the new arrivals alone.
+
+    Holds only if each row of ``target`` covers all events of its key that landed before ``since``: then
+    the aggregates of the new arrivals are merged into the stored rows, and no older event is read.
+    """
+    delta = interaction_fact(events.where(F.col("ingested_ts") >= since))
+    keys = touched_grain(delta)
+    return merge_fact_rows(target.join(keys, grain_match(target, keys), "left_semi"), delta, "right")
+
+
 def apply_delta(target: DataFrame, delta: DataFrame, rule: str) -> DataFrame:
     """The fact after ``delta`` replaced its matching rows of ``target``.
 

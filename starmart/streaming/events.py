@@ -25,7 +25,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.expressions import date_key
 from starmart.operators import facts
 from starmart.operators.staging import stage_user_content_events
 from starmart.session import configure
@@ -164,41 +163,6 @@ def dedup_sink(batch: Batch) -> dict:
     return {"events": {"segments": segments(batch.store, "events") + [folder]}}
 
 
-def merge_fact_rows(old: DataFrame, delta: DataFrame) -> DataFrame:
-    """Combine two fact rows of one key: the fact's aggregates are all mergeable."""
-    o, d = old.alias("o"), delta.alias("d")
-    cond = (
-        (F.col("o.user_id") == F.col("d.user_id"))
-        & F.col("o.session_id").eqNullSafe(F.col("d.session_id"))
-        & (F.col("o.content_id") == F.col("d.content_id"))
-    )
-
-    def add(c):
-        return F.when(F.col(f"o.{c}").isNull(), F.col(f"d.{c}")).when(
-            F.col(f"d.{c}").isNull(), F.col(f"o.{c}")
-        ).otherwise(F.col(f"o.{c}") + F.col(f"d.{c}"))
-
-    first = F.least("o.first_event_ts", "d.first_event_ts")
-    last = F.greatest("o.max_event_ts", "d.max_event_ts")
-    merged = o.join(d, cond, "full").select(
-        F.coalesce("o.content_session_id", "d.content_session_id").alias("content_session_id"),
-        F.coalesce("o.user_id", "d.user_id").alias("user_id"),
-        F.coalesce("o.session_id", "d.session_id").alias("session_id"),
-        F.coalesce("o.content_id", "d.content_id").alias("content_id"),
-        first.alias("first_event_ts"),
-        last.alias("last_event_ts"),
-        last.alias("max_event_ts"),
-        date_key(F.to_date(first)).alias("date_id"),
-        add("time_spent_seconds").cast("int").alias("time_spent_seconds"),
-        add("scroll_count").cast("int").alias("scroll_count"),
-        F.greatest("o.completion_pct_max", "d.completion_pct_max").alias("completion_pct_max"),
-        F.greatest("o.completed_flag", "d.completed_flag").alias("completed_flag"),
-        F.greatest("o.live_game_flag", "d.live_game_flag").alias("live_game_flag"),
-        F.greatest("o.major_tournament_flag", "d.major_tournament_flag").alias("major_tournament_flag"),
-    )
-    return merged
-
-
 FACT = "user_content_interaction_fact"
 
 
@@ -219,7 +183,7 @@ def fact_sink(batch: Batch) -> dict:
     stored = store.read(FACT)
     keys = facts.touched_grain(delta)
     old = stored.join(keys, facts.grain_match(stored, keys), "left_semi")
-    merged = merge_fact_rows(old, delta)
+    merged = facts.merge_fact_rows(old, delta)
     days = [r["date_id"] for r in old.select("date_id").unionByName(merged.select("date_id")).distinct().collect()]
     if not days:
         return {}

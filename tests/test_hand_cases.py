@@ -189,3 +189,11 @@ def test_blocked_pairs_equal_all_pairs(spark, chunk):
         groups.setdefault(g, set()).add(i)
     want = sorted((g, a, b) for g, items in groups.items() for a, b in combinations(sorted(items), 2))
     assert got == want
+
+
+def test_authors_nobody_reads_have_no_measured_time(spark):
+    content = spark.createDataFrame([(1, 5), (2, 6)], "content_id long, author_id long")
+    fact = spark.createDataFrame([(1, 9, None, 1)], "content_id long, user_id long, time_spent_seconds int, completed_flag short")
+    rows = {r.author_id: r for r in eng.author_performance(fact, content).collect()}
+    assert rows[6].time_spent_seconds is None and (rows[6].interactions, rows[6].completions) == (0, 0)
+    assert rows[5].time_spent_seconds is None and rows[5].interactions == 1

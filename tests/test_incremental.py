@@ -13,6 +13,7 @@ CASES = [
     (inc.incremental_fact_replace, inc.INCREMENTAL_FACT_REPLACE_SQL),
     (inc.incremental_fact_recompute, inc.INCREMENTAL_FACT_RECOMPUTE_SQL),
     (inc.late_event_reprocessing, inc.LATE_EVENT_REPROCESSING_SQL),
+    (inc.incremental_fact_run, inc.INCREMENTAL_FACT_RUN_SQL),
     (inc.fact_partitioned_write, inc.FACT_PARTITIONED_WRITE_SQL),
     (inc.export_mart_csv, inc.EXPORT_MART_CSV_SQL),
 ]
@@ -156,3 +157,63 @@ def test_runs_of_several_modes_share_one_store(spark, tmp_path):
     assert seconds(inc.update_fact(store, landed(*late), "arrival", _ts(12, 2, 0, 0))) == [("", 6), ("a", 7)]
     assert seconds(inc.update_fact(store, landed(*newer), "recompute")) == [("", 6), ("a", 9)]
     assert seconds(inc.update_fact(store, landed(*newer), "recompute")) == [("", 6), ("a", 9)]
+
+
+def _made_up(spark, *rows):
+    """Invented events: (id, session, minute, seconds, day landed)."""
+    frame = [(i, 1, s, 10, _ts(12, 1, 0, m), "watch", t, 0, 0, 0, 0, 0, _ts(12, d, 1, 0)) for i, s, m, t, d in rows]
+    return spark.createDataFrame(frame, SCHEMA + ", ingested_ts timestamp")
+
+
+def _seconds(frame):
+    return sorted((r["session_id"] or "", r["time_spent_seconds"]) for r in frame.collect())
+
+
+def test_scheduled_runs_keep_a_record_of_their_cuts(spark, tmp_path):
+    from starmart.sources.snapshots import SnapshotStore
+
+    events = _made_up(
+        spark, (1, "a", 5, 1, 1), (2, None, 5, 2, 1), (3, "b", 9, 4, 1),
+        (4, "a", 10, 8, 2), (5, "b", 3, 16, 2), (6, None, 11, 32, 2),  # after, before and after the mark
+        (7, "a", 12, 64, 3), (8, "c", 1, 128, 3),
+        (9, None, 2, 256, 4), (10, "c", 2, 512, 4),
+    )
+    store = SnapshotStore(spark, str(tmp_path / "fact"))
+    after = {
+        # "a" loses its first event, late "b" is ignored, and a visit without an id stands twice.
+        ("replace", 3): [("", 2), ("", 32), ("a", 8), ("b", 4)],
+        # "a" is whole again; "c" landed late and stays out.
+        ("recompute", 4): [("", 2), ("", 32), ("a", 73), ("b", 4)],
+        # The arrivals bring their whole keys; "b" keeps its loss.
+        ("arrival", None): [("", 290), ("a", 73), ("b", 4), ("c", 640)],
+    }
+    assert _seconds(inc.run_fact_update(store, events, "arrival", _ts(12, 2, 0, 0))) == [("", 2), ("a", 1), ("b", 4)]
+    for (mode, day), want in after.items():
+        cut = day and _ts(12, day, 0, 0)
+        for _ in range(2):
+            assert _seconds(inc.run_fact_update(store, events, mode, cut)) == want
+            sequence = store.latest_sequence()
+    assert sequence == 4 and store.manifest()["meta"]["fact_runs"]["modes"] == ["build", "replace", "recompute", "arrival"]
+    assert _seconds(inc.run_fact_update(store, events, "replace", _ts(12, 2, 0, 0))) == after["arrival", None]
+
+
+def test_a_run_that_stops_before_publishing_changes_nothing(spark, tmp_path, monkeypatch):
+    from starmart.sources.snapshots import SnapshotStore
+
+    store = SnapshotStore(spark, str(tmp_path / "fact"))
+    first, second = _made_up(spark, (1, "a", 5, 1, 1)), _made_up(spark, (1, "a", 5, 1, 1), (2, "a", 6, 2, 2))
+    inc.run_fact_update(store, first, "arrival")
+    with monkeypatch.context() as patch:
+        patch.setattr(SnapshotStore, "publish", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            inc.run_fact_update(store, second, "arrival")
+    assert _seconds(inc.read_fact(store)) == [("a", 1)]
+    assert _seconds(inc.run_fact_update(store, second, "arrival")) == [("a", 3)]
+
+
+def test_arrivals_are_merged_without_reading_older_events(spark, data_root):
+    events = inc.Warehouse(spark, f"{data_root}/sf0.01").events
+    delta = facts.arrival_delta(events, facts.interaction_fact(_made_up(spark)), F.lit(inc.DEFAULT_CUT))
+    plan = spark._jvm.PythonSQLUtils.explainString(delta._jdf.queryExecution(), "formatted")
+    scans = [line for line in plan.splitlines() if "PushedFilters" in line and "ingested_ts" in line]
+    assert scans and all("GreaterThanOrEqual(ingested_ts" in line for line in scans)

@@ -58,3 +58,15 @@ def test_drop_names_with_colons_keep_their_rows(spark, data_root, tmp_path):
     renamed = lines.where(F.col("drop_id") == loaded).withColumn("drop_id", F.lit("2026-06-01T10:00"))
     log = {r.table_name: r.row_count for r in ingest.load_drops(store, renamed).collect()}
     assert {spec.name: store.read(spec.name).count() for spec in DROP_TABLES} == log and sum(log.values()) > 0
+
+
+def test_keys_compare_as_loaded_values(spark):
+    """Invented lines: numbers written differently are one key, texts are not."""
+    stamp = "2026-03-12T04:40:20+00:00"
+    users = [f'{key},{stamp},US,ads,golf' for key in ("12", '" 12"', "012", "13", "+13", "14", "x")]
+    visits = [f'{key},12,{stamp},Web,US,NY,Rye' for key in ("a", "A", '" a"', "b", "b")]
+    rows = [("d", f"{name}.csv", n, line) for name, lines in (("users", users), ("sessions", visits)) for n, line in enumerate(lines, 2)]
+    bad = drops.csv_parse_quarantine(spark.createDataFrame(rows, "drop_id string, file_name string, line_no int, line string"))
+    found = {(r.file_name, r.line_no): r.reason for r in bad.collect()}
+    repeated = {("users.csv", n): "duplicate_key" for n in range(2, 7)} | {("sessions.csv", n): "duplicate_key" for n in (5, 6)}
+    assert found == {**repeated, ("users.csv", 8): "bad_value"}
