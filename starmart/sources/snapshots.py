@@ -33,6 +33,7 @@ class SnapshotStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(self._conf)
+        self._made: list[str] = []  # folders that this object wrote, the only ones it may delete
 
     # -- file system helpers -------------------------------------------------
     def exists(self, path: str) -> bool:
@@ -107,8 +108,18 @@ class SnapshotStore:
         """Write ``df`` to a folder of its own (not yet visible) and return it."""
         folder = folder or self.new_folder(name)
         df.write.mode("overwrite").parquet(folder)
+        self._made.append(folder)
         return folder
 
+    def discard_working_tables(self) -> None:
+        """Delete the tables with a name starting with "_" that this object wrote; nothing may read them any more."""
+        for folder in [f for f in self._made if f.startswith(f"{self.root}/data/_")]:
+            self._discard(folder)
+
+    def _discard(self, folder: str) -> None:
+        self._made.remove(folder)
+        self._fs.delete(self._Path(folder), True)
+
     def write_partitions(self, df: DataFrame, name: str, column: str) -> dict:
         """Write ``df`` partitioned by ``column`` into a new folder.
 
@@ -116,6 +127,7 @@ class SnapshotStore:
         """
         folder = self.new_folder(name)
         df.write.mode("overwrite").partitionBy(column).parquet(folder)
+        self._made.append(folder)
         names = [n for n in self._list(folder) if n.startswith(f"{column}=")]
         # Folder names escape characters such as colons; the keys are the values themselves.
         return {unquote(n.split("=", 1)[1]): f"{folder}/{n}" for n in names}
