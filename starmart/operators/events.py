@@ -16,6 +16,12 @@ def _nulls_last(*cols: str) -> list[Column]:
     return out
 
 
+def copy_order() -> list[Column]:
+    """The order of an event's copies in which ``dedupe_events`` keeps the first."""
+    rest = [c for c in USER_CONTENT_EVENTS.column_names if c not in ("event_id", "ingested_ts", "time_spent_seconds")]
+    return [F.col(c).asc_nulls_last() for c in ("ingested_ts", "time_spent_seconds", *rest)]
+
+
 def dedupe_events(landed: DataFrame) -> DataFrame:
     """One row per event_id: the copy that landed first, plus the number of copies.
 
