@@ -659,3 +659,47 @@ def fact_event_reconciliation(stg_events: DataFrame, fact: DataFrame) -> DataFra
         (F.col("event_time_spent") == F.col("fact_time_spent"))
         & (F.col("event_scrolls") == F.col("fact_scrolls")),
     )
+
+
+# -- the cube ----------------------------------------------------------------------------
+
+CUBE_DIMENSIONS = ("platform", "country", "content_type", "sport_id")
+
+
+def engagement_cube(fact: DataFrame, stg_sessions: DataFrame, stg_content: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Monthly measures for each combination of values of each subset of the four dimensions.
+
+    A session has one platform and one country, the smallest known ones; an item may have several types and sports. An
+    interaction is therefore copied into every cell that it belongs to, at most once into each, and no cell
+    can be summed up from finer ones. Users are counted by first grouping a cell's rows by user, so that
+    even the cell of a whole month is spread over many tasks. ``dims`` names the subset; NULL is a value of its own
+    for dimensions in it.
+    """
+    sessions = stg_sessions.where("session_id is not null").groupBy(F.col("session_id").alias("_session")).agg(
+        F.min("platform_type").alias("platform"), F.min("country").alias("country")
+    )
+    types = stg_content.groupBy("content_id").agg(F.collect_set("content_type").alias("types"))
+    sports = rollup.where(F.col("ancestor_level") == "sport").groupBy("content_id").agg(F.collect_set("ancestor_category_id").alias("sports"))
+    labels = types.join(sports, "content_id", "full").withColumnRenamed("content_id", "_content")
+    rows = (
+        fact.select("user_id", "session_id", "content_id", "date_id", "time_spent_seconds", "completed_flag")
+        .join(sessions, F.col("session_id") == F.col("_session"), "left")
+        .join(labels, F.col("content_id") == F.col("_content"), "left")
+        .withColumn("month", F.trunc(date_from_key("date_id"), "month"))
+    )
+    none = "array(named_struct('on', false, 'value', cast(null as {0})))"
+    each = "transform(if(size({1}) > 0, {1}, array(cast(null as {0}))), v -> named_struct('on', true, 'value', v))"
+    one = "array(named_struct('on', true, 'value', {1}))"
+    for column, kind, values, source in (
+        ("platform", "string", one, "platform"), ("country", "string", one, "country"),
+        ("content_type", "string", each, "types"), ("sport_id", "bigint", each, "sports"),
+    ):
+        rows = rows.withColumn(f"_{column}", F.explode(F.expr(f"concat({none.format(kind)}, {values.format(kind, source)})")))
+    dims = F.concat_ws("+", *[F.when(F.col(f"_{c}.on"), F.lit(c)) for c in CUBE_DIMENSIONS])
+    cell = ["dims", "month", *CUBE_DIMENSIONS]
+    cells = rows.select(dims.alias("dims"), "month", *[F.col(f"_{c}.value").alias(c) for c in CUBE_DIMENSIONS], "user_id", "time_spent_seconds", "completed_flag")
+    by_user = cells.groupBy(*cell, "user_id").agg(_interactions(), _time(), _completions())
+    return by_user.groupBy(*cell).agg(
+        F.sum("interactions").alias("interactions"), F.count("user_id").alias("users"),
+        F.sum("time_spent_seconds").alias("time_spent_seconds"), F.sum("completions").alias("completions"),
+    )

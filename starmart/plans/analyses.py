@@ -142,6 +142,12 @@ def hierarchy_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return hierarchy.hierarchy_integrity_report(Warehouse(spark, base_dir).categories)
 
 
+def engagement_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored as a mart, since dashboards read its cells far more often than it changes."""
+    w = Warehouse(spark, base_dir)
+    return write_mart(spark, eng.engagement_cube(w.fact, w.sessions, w.content, w.rollup), "engagement_cube")
+
+
 # -- reference SQL ---------------------------------------------------------------------
 
 CONTENT_CATEGORY_ROLLUP_SQL = with_staged("SELECT * FROM rollup", CLOSURE_CTES)
@@ -579,3 +585,26 @@ SELECT content_id, rank, similar_content_id, similarity, shared FROM (
 """,
     CLOSURE_CTES,
 )
+
+def _cube_sql() -> str:
+    """Each subset of the dimensions written out as its own count."""
+    kinds = {"platform": "VARCHAR", "country": "VARCHAR", "content_type": "VARCHAR", "sport_id": "BIGINT"}
+    joins = {
+        "platform": "LEFT JOIN (SELECT session_id, min(platform_type) AS platform FROM stg_sessions GROUP BY 1) p ON p.session_id = f.session_id",
+        "country": "LEFT JOIN (SELECT session_id, min(country) AS country FROM stg_sessions GROUP BY 1) c ON c.session_id = f.session_id",
+        "content_type": "LEFT JOIN (SELECT DISTINCT content_id, content_type FROM stg_content WHERE content_type IS NOT NULL) t ON t.content_id = f.content_id",
+        "sport_id": "LEFT JOIN (SELECT content_id, ancestor_category_id AS sport_id FROM rollup WHERE ancestor_level = 'sport') s ON s.content_id = f.content_id",
+    }
+    parts = []
+    for bits in range(16):
+        chosen = [d for i, d in enumerate(kinds) if bits >> i & 1]
+        values = ", ".join(f"{d if d in chosen else 'NULL'}::{kind} AS {d}" for d, kind in kinds.items())
+        parts.append(
+            f"SELECT '{'+'.join(chosen)}' AS dims, CAST(strptime(CAST(f.date_id // 100 AS VARCHAR) || '01', '%Y%m%d') AS DATE) AS month, {values}, "
+            "count(*) AS interactions, count(DISTINCT f.user_id) AS users, CAST(sum(f.time_spent_seconds) AS BIGINT) AS time_spent_seconds, "
+            f"CAST(sum(f.completed_flag) AS BIGINT) AS completions FROM fact f {' '.join(joins[d] for d in chosen)} GROUP BY ALL"
+        )
+    return with_staged("\nUNION ALL\n".join(parts), CLOSURE_CTES)
+
+
+ENGAGEMENT_CUBE_SQL = _cube_sql()

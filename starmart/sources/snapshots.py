@@ -104,18 +104,50 @@ class SnapshotStore:
     def new_folder(self, name: str) -> str:
         return f"{self.root}/data/{name}/{uuid.uuid4().hex}"
 
-    def write(self, df: DataFrame, name: str, folder: str | None = None) -> str:
-        """Write ``df`` to a folder of its own (not yet visible) and return it."""
+    def write(self, df: DataFrame, name: str, folder: str | None = None, partition: str | None = None) -> str:
+        """Write ``df`` to a folder of its own (not yet visible) and return it.
+
+        ``partition`` names a folder below that one, such as ``date_id=20260301``, for the rows of one partition.
+        """
         folder = folder or self.new_folder(name)
-        df.write.mode("overwrite").parquet(folder)
-        self._made.append(folder)
-        return folder
+        path = f"{folder}/{partition}" if partition else folder
+        df.write.mode("overwrite").parquet(path)
+        if folder not in self._made:
+            self._made.append(folder)
+        return path
 
     def discard_working_tables(self) -> None:
         """Delete the tables with a name starting with "_" that this object wrote; nothing may read them any more."""
         for folder in [f for f in self._made if f.startswith(f"{self.root}/data/_")]:
             self._discard(folder)
 
+    def discard_replaced(self) -> list[str]:
+        """Delete the folders that this object wrote and the current snapshot no longer names.
+
+        Returns the replaced folders that are left, because an earlier run wrote them; deleting those is up to
+        whoever looks after the storage.
+        """
+        used = {folder for entry in self.manifest()["tables"].values() for folder in entry_folders(entry)}
+        for folder in list(self._made):
+            for unused in self._unused(folder, used):
+                self._fs.delete(self._Path(unused), True)
+                if unused == folder:
+                    self._made.remove(folder)
+        return [
+            unused
+            for name in self._list(f"{self.root}/data")
+            for folder in self._list(f"{self.root}/data/{name}")
+            for unused in self._unused(f"{self.root}/data/{name}/{folder}", used)
+        ]
+
+    def _unused(self, folder: str, used: set[str]) -> list[str]:
+        """The folder, or those of its partitions that are not in use."""
+        if folder in used:
+            return []
+        if not any(u.startswith(f"{folder}/") for u in used):
+            return [folder]
+        return [f"{folder}/{n}" for n in self._list(folder) if "=" in n and f"{folder}/{n}" not in used]
+
     def _discard(self, folder: str) -> None:
         self._made.remove(folder)
         self._fs.delete(self._Path(folder), True)
@@ -163,6 +195,22 @@ class SnapshotStore:
         return frames.select(*[f.name for f in full.fields])
 
 
+def entry_folders(entry) -> list[str]:
+    """All folders that a table's manifest entry names."""
+    if isinstance(entry, str):
+        return [entry]
+    return list(entry["partitions"].values()) if "partitions" in entry else list(entry["segments"])
+
+
+def replace_folders(entry, new: dict[str, str]):
+    """The entry with some of its folders exchanged for others."""
+    if isinstance(entry, str):
+        return new.get(entry, entry)
+    if "partitions" in entry:
+        return {**entry, "partitions": {value: new.get(f, f) for value, f in entry["partitions"].items()}}
+    return {**entry, "segments": [new.get(f, f) for f in entry["segments"]]}
+
+
 def partitioned_entry(df_schema, column: str, partitions: dict) -> dict:
     return {
         "partition_column": column,

@@ -15,6 +15,7 @@ CASES = [
     (an.calendar_rollup, an.CALENDAR_ROLLUP_SQL),
     (an.content_engagement_summary, an.CONTENT_ENGAGEMENT_SUMMARY_SQL),
     (an.author_performance, an.AUTHOR_PERFORMANCE_SQL),
+    (an.engagement_cube, an.ENGAGEMENT_CUBE_SQL),
     (an.top_content_by_day, an.TOP_CONTENT_BY_DAY_SQL),
     (an.active_users_rolling, an.ACTIVE_USERS_ROLLING_SQL),
     (an.marketing_channel_engagement, an.MARKETING_CHANNEL_ENGAGEMENT_SQL),
