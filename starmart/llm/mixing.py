@@ -3,6 +3,9 @@
 Sources get a share of the mix by weight, up to a multiple of their own size. Blocks of equal size are
 then given to sources, and within a source to its shards, by highest quotients (Sainte-Lague), and
 each shard takes its quota of blocks from its documents in a seeded order.
+
+All of this is worked out on word counts. What comes back to the texts is one small row for each shard, which says
+where in the seeded order its quota ends, so texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -10,10 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.common import checkpointed
+
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
-BLOCK_WORDS = 64
+LARGEST_BLOCK = 64
+BLOCKS_OF_SMALLEST = 16
 SHARD_WORDS = 1 << 21
+MOST_SHARDS = 4096
 
 
 def targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -38,24 +45,81 @@ def targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float
 def apportion(parties: DataFrame, within: list[str], name: str, votes: Column, seats: Column) -> DataFrame:
     """Adds quota: `seats` seats given one by one to the party with the highest votes / (2 * seats so far + 1).
 
-    `within` names the columns that separate elections; `name` orders parties with equal quotients.
-    Seats that the rounding of shares cannot take away are given at once, so each party ranks few quotients.
+    `within` names the columns that separate elections; `name` orders parties with equal quotients. A party's seats
+    differ from its share by a known bound, so each election ranks a few quotients for each party and no
+    more than it has seats.
     """
     election = Window.partitionBy(*within)
     rows = parties.withColumns({"_votes": votes.cast("double"), "_seats": seats.cast("long")})
-    count, total = F.count("*").over(election), F.sum("_votes").over(election)
-    rows = rows.withColumns({"_n": count, "_share": F.when(total > 0, F.col("_votes") / total * F.col("_seats")).otherwise(0.0)})
-    slack = F.col("_n") / (2 * F.greatest("_seats", F.lit(1)))
-    low = F.greatest(F.lit(0), F.floor(F.col("_share") * (1 - slack) - 0.5)).cast("long")
-    high = F.when(F.col("_seats") > F.col("_n"), F.least("_seats", F.ceil(F.col("_share") * (1 + 2 * slack) + 1.5))).otherwise(F.col("_seats"))
-    rows = rows.withColumns({"_low": F.when(F.col("_seats") > F.col("_n"), low).otherwise(0).cast("long"), "_high": high.cast("long")})
-    rows = rows.withColumn("_left", F.col("_seats") - F.sum("_low").over(election))
+    rows = rows.withColumns({"_n": F.count("*").over(election), "_total": F.sum("_votes").over(election)})
+    share = F.when(F.col("_total") > 0, F.col("_votes") / F.col("_total") * F.col("_seats")).otherwise(0.0)
+    rows = rows.withColumns({"_share": share, "_slack": F.col("_n") / F.greatest("_seats", F.lit(1))})
+    low = F.greatest(F.lit(0), F.floor(F.col("_share") * (1 - F.col("_slack") / 2) - 0.5)).cast("long")
+    high = F.least("_seats", F.ceil(F.col("_share") * (1 + F.col("_slack")) + 1.5)).cast("long")
+    rows = rows.withColumns({"_low": low, "_high": high}).withColumn("_left", F.col("_seats") - F.sum("_low").over(election))
     quotients = rows.withColumn("_seat", F.explode(F.sequence("_low", F.greatest("_low", "_high"))))
     place = F.row_number().over(election.orderBy(F.desc(F.col("_votes") / (2 * F.col("_seat") + 1)), F.col(name).asc_nulls_last(), "_seat"))
     won = quotients.withColumn("_won", ((place <= F.col("_left")) & (F.col("_votes") > 0)).cast("long"))
     return won.groupBy(*parties.columns).agg((F.first("_low") + F.sum("_won")).alias("quota"))
 
 
+def sized(documents: DataFrame, seed: int = 0) -> DataFrame:
+    """Adds size (words of the text, 0 for null) and _key, the document's place in the seeded order."""
+    return documents.drop("size", "source_size", "target", "taken").withColumns({
+        "size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
+        "_key": F.xxhash64(F.lit(seed), "doc_id", "text"),
+    })
+
+
+def _shard(shards: Column) -> Column:
+    return F.pmod(F.xxhash64("_key"), shards)
+
+
+def quotas(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> tuple[DataFrame, DataFrame]:
+    """What the mix takes, from (source, _key, size): one row for each source and one for each shard.
+
+    Blocks have up to 64 words, but no more than a sixteenth of the smallest target, so that small sources
+    get their part. A shard is taken `rounds` times whole; then documents before `end_key` once more, and `end_words`
+    words of the one at it. Documents with one key share those words.
+    """
+    sources = targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
+    everything = Window.partitionBy()
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(everything)
+    block = F.greatest(F.lit(1), F.least(F.lit(LARGEST_BLOCK), F.floor(F.coalesce(smallest, F.lit(1.0)) / BLOCKS_OF_SMALLEST))).cast("long")
+    sources = sources.withColumn("_block", block).withColumn("_blocks", F.round(F.sum("target").over(everything) / F.col("_block")))
+    sources = apportion(sources, ["_block", "_blocks"], "source", F.col("target"), F.col("_blocks"))
+    shards = F.least(F.lit(MOST_SHARDS), F.ceil((F.col("source_size") + 1) / SHARD_WORDS)).cast("int")
+    sources = checkpointed(sources.select(F.col("source").alias("_source"), "source_size", "target", "_block", "quota", shards.alias("_shards")), "sources")
+    dealt = sizes.where("size > 0").join(sources, sizes["source"].eqNullSafe(sources["_source"])).withColumn("_shard", _shard(F.col("_shards")))
+    parts = dealt.groupBy("_source", "_block", "quota", "_shard").agg(F.sum("size").alias("_words")).withColumnRenamed("quota", "_won_blocks")
+    parts = apportion(parts, ["_source"], "_shard", F.col("_words"), F.col("_won_blocks"))
+    taken = F.least(F.col("quota") * F.col("_block"), F.floor(F.col("_words") * most)).cast("long")
+    parts = parts.withColumn("_taken", taken).select(
+        F.col("_source").alias("_from"), F.col("_shard").alias("_number"),
+        F.floor(F.col("_taken") / F.col("_words")).alias("rounds"), (F.col("_taken") % F.col("_words")).alias("_rest"),
+    )
+    keys = dealt.groupBy("_source", "_shard", "_key").agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
+    order = Window.partitionBy("_source", "_shard").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
+    keys = keys.withColumn("_before", F.coalesce(F.sum("size").over(order), F.lit(0)))
+    here = keys["_source"].eqNullSafe(parts["_from"]) & (keys["_shard"] == parts["_number"])
+    ends = keys.join(parts, here).where("_before <= _rest and _rest < _before + size")
+    shard = ends.select("_from", "_number", "rounds", F.col("_key").alias("end_key"), F.floor((F.col("_rest") - F.col("_before")) / F.col("copies")).alias("end_words"))
+    return sources, checkpointed(shard, "shards")
+
+
+def taken(documents: DataFrame, sources: DataFrame, shards: DataFrame) -> DataFrame:
+    """Adds source_size, target and taken to documents with size and _key.
+
+    Both small tables are read from files, so Spark knows their size and sends them to the documents while they are small.
+    """
+    known = documents.join(sources.drop("_block", "quota"), documents["source"].eqNullSafe(sources["_source"])).withColumn("_shard", _shard(F.col("_shards")))
+    placed = known.join(shards, known["_source"].eqNullSafe(shards["_from"]) & (known["_shard"] == shards["_number"]), "left")
+    more = F.when(F.col("_key") < F.col("end_key"), F.col("size")).when(F.col("_key") == F.col("end_key"), F.col("end_words")).otherwise(0)
+    return placed.withColumn("taken", F.when(F.col("size") > 0, F.col("rounds") * F.col("size") + more).otherwise(0).cast("long")).select(
+        *[F.col(f"`{c}`") for c in documents.columns if c != "_key"], "source_size", "target", "taken"
+    )
+
+
 def mix_sources(
     documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 0
 ) -> DataFrame:
@@ -64,49 +128,33 @@ def mix_sources(
     Adds size (words; 0 for null), source_size, target (of its source) and taken (words, repeats counted,
     never over twice the size); columns of these names are replaced. A null source is a source. A document
     at the end of a quota is taken in part. Equal input and seed give equal results: order depends on ids
-    and texts alone, and repeated rows are interchangeable.
+    and texts alone, and repeated rows are taken alike.
     """
     if not 0 <= share <= most <= 2:
         raise ValueError("share must not exceed most, and most must not exceed 2")
-    sized = documents.drop("size", "source_size", "target", "taken").withColumns({
-        "size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
-        "_key": F.xxhash64(F.lit(seed), "doc_id", "text"),
-    })
-    sources = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    whole = F.round(F.sum("target").over(Window.partitionBy()) / BLOCK_WORDS)
-    sources = apportion(sources.withColumn("_blocks", whole), ["_blocks"], "source", F.col("target"), F.col("_blocks"))
-    sources = sources.drop("_blocks").withColumns({"_blocks": F.col("quota"), "_shards": F.ceil((F.col("source_size") + 1) / SHARD_WORDS)}).drop("quota")
-    named = sources.withColumnRenamed("source", "_source")
-    dealt = sized.join(named, sized["source"].eqNullSafe(named["_source"])).drop("_source")
-    dealt = dealt.withColumn("_shard", F.pmod(F.xxhash64("_key"), "_shards"))
-    shards = dealt.groupBy("source", "_blocks", "_shard").agg(F.sum("size").alias("_shard_size"))
-    quotas = apportion(shards, ["source", "_blocks"], "_shard", F.col("_shard_size"), F.col("_blocks")).select(
-        F.col("source").alias("_source"), F.col("_shard").alias("_number"), "_shard_size", (F.col("quota") * BLOCK_WORDS).alias("_quota")
-    )
-    placed = dealt.join(quotas, dealt["source"].eqNullSafe(quotas["_source"]) & (dealt["_shard"] == quotas["_number"]))
-    order = Window.partitionBy("source", "_shard").orderBy("_key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("size").over(order), F.lit(0))
-    placed = placed.withColumn("_left", F.col("_quota") - before)
-    passes = [F.greatest(F.lit(0), F.least(left, F.col("size"))) for left in (F.col("_left"), F.col("_left") - F.col("_shard_size"))]
-    return placed.withColumn("taken", passes[0] + passes[1]).select(*[c for c in sized.columns if c != "_key"], "source_size", "target", "taken")
+    counted = sized(documents, seed)
+    sizes = checkpointed(counted.select("source", "_key", "size"), "sizes")
+    return taken(counted, *quotas(sizes, weights, share, most))
 
 
 def mixed_texts(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, the last time perhaps only its first words.
 
-    Columns are those of `documents`; n_chars, if there, is the length of the text in the mix.
+    Columns are those of `documents`; n_chars, if there, is the length of the text in the mix. Null and empty texts are
+    never taken.
     """
     columns = documents.columns
-    taken = mix_sources(documents.withColumn("_row", F.struct(*[F.col(f"`{c}`") for c in columns])), **options).where("taken > 0")
+    rows = mix_sources(documents.withColumn("_row", F.struct(*[F.col(f"`{c}`") for c in columns if c != "text"])).select("doc_id", "source", "text", "_row"), **options)
     rest = F.col("taken") % F.col("size")
     part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), 1, rest.cast("int")), "")
     texts = F.concat(F.array_repeat("text", (F.col("taken") / F.col("size")).cast("int")), F.when(rest > 0, F.array(part)).otherwise(F.array()))
-    rows = taken.select("_row", F.explode(texts).alias("_text"))
+    rows = rows.where("taken > 0").select("_row", F.explode(texts).alias("_text"))
     changed = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
-    return rows.select(*[changed.get(c, F.col(f"_row.`{c}`")).alias(c) for c in columns])
+    return rows.select(*[changed[c].alias(c) if c in changed else F.col(f"_row.`{c}`").alias(c) for c in columns])
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of one and a half times the folder's documents takes of each, sources weighing 3, 1, 2 in turn."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source")
-    return mix_sources(documents).select("doc_id", "size", "source_size", "target", "taken")
+    counted = checkpointed(sized(documents).drop("text"), "sizes")
+    return taken(counted, *quotas(counted)).select("doc_id", "size", "source_size", "target", "taken")

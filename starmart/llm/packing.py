@@ -29,7 +29,7 @@ SHORTEST_CUT = 16
 SHARDS = 256
 CACHED_WORDS = 900_000
 SIGN = re.compile(rb"(?<=[a-z])([.,])(?=[\x20\x09-\x0D]|\Z)")
-_ENCODERS: dict[int, tuple[object, dict[bytes, bytes]]] = {}
+_ENCODERS: dict[int, tuple[object, dict[bytes, bytes], list[bytes]]] = {}
 
 
 def cuts(tokens: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
@@ -43,14 +43,15 @@ def cuts(tokens: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
     return [*out, (rest, capacity // rest)] if rest else out
 
 
-def _encoder(tokenizer: str) -> tuple[object, dict[bytes, bytes]]:
-    """The tokenizer and the ids of words met so far; a worker keeps them from task to task."""
+def _encoder(tokenizer: str) -> tuple[object, dict[bytes, bytes], list[bytes]]:
+    """The tokenizer, the ids of words met so far and the special strings in lower case; a worker keeps them from task to task."""
     key = zlib.crc32(tokenizer.encode())
     if key not in _ENCODERS:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _ENCODERS[key] = Tokenizer.from_str(tokenizer), {}
+        encoder = Tokenizer.from_str(tokenizer)
+        _ENCODERS[key] = encoder, {}, [t.content.lower().encode() for t in encoder.get_added_tokens_decoder().values()]
     return _ENCODERS[key]
 
 
@@ -60,11 +61,14 @@ def encoded(texts: list[bytes], tokenizer: str) -> list[bytes]:
     For tokenizers in lower case whose tokens hold no white space and either letters or signs: then a
     text's ids are those of its words in turn.
     """
-    encoder, known = _encoder(tokenizer)
+    encoder, known, special = _encoder(tokenizer)
     if len(known) > CACHED_WORDS:
         known.clear()
     # Tokens are in lower case and end between a letter and a sign, so fewer words stay to be looked up.
-    split = [SIGN.sub(rb" \1", text.lower()).split() for text in texts]
+    lower = [text.lower() for text in texts]
+    # Special strings count only in their own case, so texts that may hold one stay as they are.
+    lower = [text if any(s in low for s in special) else low for text, low in zip(texts, lower)]
+    split = [SIGN.sub(rb" \1", text).split() for text in lower]
     missing = list(set().union(*split).difference(known))
     for begin in range(0, len(missing), 10_000):
         part = missing[begin : begin + 10_000]

@@ -55,8 +55,22 @@ def test_odd_rows(spark):
     assert mix_sources(frame.where("doc_id = 2")).first().taken == 0
 
 
+def test_small_sources_get_their_part(spark):
+    for rows in ([(i, "w " * 20, f"s{i:04}") for i in range(1000)], [(1, "one two three four", "a"), (2, "five six seven eight", "b")]):
+        out = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+        assert all(abs(r.taken - r.target) <= 2 for r in out) and abs(sum(r.taken for r in out) - 1.5 * sum(r.size for r in out)) <= 1
+
+
+def test_quotas_of_many_shards(spark, monkeypatch):
+    from starmart.llm import mixing
+
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 500)
+    rows = [(i, "w " * (i % 97), "ab"[i % 3 == 0]) for i in range(900)] + [(-1, "x y z " * 30, "a")] * 50
+    check(mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect(), {r[0]: r[2] for r in rows}, 200)
+
+
 def test_quotas_follow_highest_quotients(spark):
-    for seats, votes in ((100, [53, 24, 23]), (7, [340, 280, 160, 60, 15, 0]), (2, [5, 5, 5]), (1000, [9999, 1, 1, 1, 1])):
+    for seats, votes in ((100, [53, 24, 23]), (7, [340, 280, 160, 60, 15, 0]), (2, [5, 5, 5]), (1000, [9999, 1, 1, 1, 1]), (3, [9] + [1] * 40)):
         got = [0] * len(votes)
         for _ in range(seats):
             best = max(range(len(votes)), key=lambda i: (votes[i] / (2 * got[i] + 1), -i))

@@ -7,7 +7,8 @@ from tokenizers import Tokenizer
 
 from starmart.llm.packing import CAPACITY, cuts, pack_documents, tokenizer_text
 
-ODD = [(None, "x y"), (-1, None), (-2, ""), (-3, "   \x1c a"), (-4, "<|endoftext|> I'll 'S 12áB ΟΔΟΣ ΟΔΟΣ. don't"), (-5, "word " * 9000), (-1, None)]
+ODD = [(None, "x y"), (-1, None), (-2, ""), (-3, "   \x1c a"), (-4, "<|endoftext|> I'll 'S 12áB ΟΔΟΣ ΟΔΟΣ. don't"), (-5, "word " * 9000), (-1, None),
+       (-6, "End. <|ENDOFTEXT|> One, <|endoftext|>Two. <|StartOfText|>")]
 
 
 def check(spark, rows, most_padding):
