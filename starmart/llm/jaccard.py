@@ -262,7 +262,9 @@ def _grouped(documents: DataFrame, size: int, percent: int) -> DataFrame:
     tokens = banded.mapInArrow(_one_a_row, "node long, token long")
     holders = checkpointed(_holders(tokens), "holders")
     still = checkpointed(_open_sets(likely, holders, percent), "open")
-    families = _families(_first_tokens(still, tokens, holders), percent)
+    # Closed sets go before their tokens become rows.
+    left = banded.join(still.select("node"), "node", "left_semi").select(*banded.columns).mapInArrow(_one_a_row, "node long, token long")
+    families = _families(_first_tokens(still, left, holders), percent)
     members = still.select("member", "n_shingles").distinct()
     sized = members.withColumn("window", F.explode(_windows(percent))).withColumn("node", F.xxhash64("member", "window")).join(families, "node")
     dealt = in_blocks(sized, "component", "member", FAMILY_SHINGLES, "n_shingles").select(
