@@ -68,12 +68,16 @@ def _rows_by_folder(store: SnapshotStore, folders: list[str], users: DataFrame,
     """(folder, rows, rows of requested users); one scan for all folders of a table, and one small row for each."""
     names = {"/".join(f.rsplit("/", 2)[-2:]): f for f in folders}
     path = F.split(F.url_decode("_metadata.file_path"), "/")
-    found = []
+    found: dict[str, tuple[int, int]] = {}
     for start in range(0, len(folders), 1000):
         rows = store.spark.read.parquet(*folders[start : start + 1000])
-        rows = rows.select(F.col(user_column).alias("_user"), F.concat_ws("/", F.element_at(path, -3), F.element_at(path, -2)).alias("_folder"))
+        rows = rows.select(F.col(user_column).alias("_user"), F.slice(path, -4, 3).alias("_folder"))
         per_user = rows.groupBy("_folder", "_user").count()
         joined = per_user.join(users, F.col("_user") == F.col("_erased"), "left")
         gone = F.coalesce(F.sum(F.when(F.col("_erased").isNotNull(), F.col("count"))), F.lit(0))
-        found += [(names[r[0]], r[1], r[2]) for r in joined.groupBy("_folder").agg(F.sum("count"), gone).collect()]
-    return found
+        for place, count, erased in joined.groupBy("_folder").agg(F.sum("count"), gone).collect():
+            # Files lie in the folder itself, or one level below if a segment has partitions.
+            folder = names.get("/".join(place[1:])) or names["/".join(place[:2])]
+            before = found.get(folder, (0, 0))
+            found[folder] = before[0] + count, before[1] + erased
+    return [(folder, *counts) for folder, counts in found.items()]

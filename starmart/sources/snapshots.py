@@ -152,12 +152,12 @@ class SnapshotStore:
         self._made.remove(folder)
         self._fs.delete(self._Path(folder), True)
 
-    def write_partitions(self, df: DataFrame, name: str, column: str) -> dict:
+    def write_partitions(self, df: DataFrame, name: str, column: str, folder: str | None = None) -> dict:
         """Write ``df`` partitioned by ``column`` into a new folder.
 
         Returns {partition value as text: folder} for the partitions written.
         """
-        folder = self.new_folder(name)
+        folder = folder or self.new_folder(name)
         df.write.mode("overwrite").partitionBy(column).parquet(folder)
         self._made.append(folder)
         names = [n for n in self._list(folder) if n.startswith(f"{column}=")]
