@@ -7,8 +7,11 @@ of a host are its template and are deleted, as are elements that by name hold no
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from html import unescape
+from operator import or_
 
 import pyarrow as pa
 import xxhash
@@ -17,8 +20,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.common import checkpointed
 
-RECURRING_PAGES = 10
-RECURRING_SHARE = 0.01
+# A template's subtree is on at least so many pages of its host, and on at least this share of them.
+RECURRING = ((10, 0.01), (3, 0.5))
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|textarea|noscript|template|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -31,12 +34,13 @@ NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)
 NO_TEXT = set("nav footer aside button select menu object".split())
 DOUBTFUL = set("form dialog".split())
 # Whole names in class or id, and roles, that say the same as a doubtful element.
-NO_TEXT_NAMES = set(
-    "ad ads advert adverts advertisement advertisements advertising ad-banner ad-container ad-slot ad-unit ad-wrapper sponsored promo"
-    " cookie-banner cookie-bar cookie-consent cookie-notice cookies gdpr popup modal newsletter newsletter-signup subscribe"
-    " nav navbar navigation main-nav site-nav menu main-menu breadcrumb breadcrumbs pagination pager sidebar footer site-footer masthead"
-    " comments comment-list comments-area comments-section disqus disqus_thread share-buttons share-links social-links social-share"
-    " related-articles related-links related-posts search-box search-form login-form".split()
+NO_TEXT_NAMES = re.compile(
+    r"(?:(?:site|page|main|top|bottom|left|right|primary|secondary|mobile|user|reader)[-_]+)*"
+    r"(?:ads?|adverts?|advertisements?|advertising|sponsored|promo|cookies?|gdpr|popup|modal|newsletter|subscribe|notices?|nav|navbar|navigation"
+    r"|menu|breadcrumbs?|pagination|pager|sidebar|footer|masthead|(?P<comment>comments?|disqus)|(?P<header>header))"
+    r"(?:[-_]+(?:left|right|top|bottom|bar|banner|box|list|area|section|items?|wrapper|container|inner|body|text|content|thread|consent|notice"
+    r"|slot|unit|links|signup|form|author|meta|reply|replies|widget|panel|\d+))*"
+    r"|share-buttons|share-links|social-links|social-share|related-articles|related-links|related-posts|search-box|search-form|login-form"
 )
 NO_TEXT_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
 HOLDERS = set("body html article main h1 h2 h3 h4 h5 h6".split())
@@ -46,25 +50,43 @@ BLOCKS = set(
 )
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 TEMPLATES = set("div section header nav aside footer form figure".split())
+# Elements that end when the next of their kind begins, unless one of the second kind was opened between them.
+NEXT_ENDS = {
+    "p": ({"p"}, BLOCKS - {"p"}), "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
+}
 SPACE = re.compile(r"\s+")
-
-
-def _named(attributes: str) -> bool:
-    """Whether class, id or role says that the element holds no article text."""
-    return any(
-        not (NO_TEXT_ROLES if name.lower() == "role" else NO_TEXT_NAMES).isdisjoint(value.strip("\"'").lower().split())
-        for name, value in NAMES.findall(attributes)
-    )
+KEPT, IN_DOUBT, DROPPED = range(3)
+
+
+def _judged(tag: str, attributes: str, in_article: bool) -> int:
+    """What an element's tag, class, id and role say about the text in it."""
+    if tag in NO_TEXT:
+        return DROPPED
+    found = IN_DOUBT if tag in DOUBTFUL or tag == "header" and not in_article else KEPT
+    for name, value in NAMES.findall(attributes) if "=" in attributes else ():
+        words = value.strip("\"'").lower().split()
+        if name.lower() == "role":
+            said = [] if tag in HOLDERS or NO_TEXT_ROLES.isdisjoint(words) else [IN_DOUBT]
+        else:
+            names = [m for m in map(NO_TEXT_NAMES.fullmatch, words) if m and not (m["header"] and in_article)]
+            # A comment may be marked up as an article of its own.
+            said = [DROPPED if m["comment"] else IN_DOUBT for m in names if tag not in HOLDERS or m["comment"] and tag == "article"]
+        found = max([found, *said])
+    return found
 
 
 class Page:
-    """Blocks of text, each with the elements around it, and the subtrees a template may hold."""
+    """Blocks of text, each with the innermost element around it, and the subtrees a template may hold.
+
+    Every element knows only its parent, so memory and time stay linear however deep unclosed elements nest.
+    """
 
     def __init__(self, html: str):
-        self.blocks: list[tuple[str, tuple[int, ...]]] = []
-        self.spans: list[list] = []  # tag, dropped by name, start, end
-        self.html, parts, at = html, [], 0
-        opened: list[int] = []
+        self.blocks: list[tuple[str, int]] = []
+        self.spans: list[list] = []  # tag, judgement, start, end, number of the parent or -1
+        self.html, self.opened, self.count = html, [], Counter()
+        parts, at = [], 0
         for found in TOKEN.finditer(html):
             if found.start() > at:
                 parts.append(html[at : found.start()])
@@ -73,78 +95,102 @@ class Page:
             if tag == "br":
                 parts.append(" ")
             if tag in BLOCKS:
-                self._block(parts, opened)
+                self._block(parts)
             if found["end"]:
-                match = next((k for k in range(len(opened) - 1, -1, -1) if self.spans[opened[k]][0] == tag), None)
-                if match is not None:
-                    self._block(parts, opened, tag in BLOCKS or any(self.spans[k][0] in BLOCKS or self.spans[k][1] for k in opened[match:]))
-                    for k in opened[match:]:
-                        self.spans[k][3] = at
-                    del opened[match:]
+                if self.count[tag]:
+                    last = next(k for k in range(len(self.opened) - 1, -1, -1) if self.spans[self.opened[k]][0] == tag)
+                    if any(self.spans[k][0] in BLOCKS or self.spans[k][1] for k in self.opened[last:]):
+                        self._block(parts)
+                    self._close(last, at)
             elif tag and tag not in EMPTY and (tag in BLOCKS or tag in NO_TEXT or tag in DOUBTFUL or found["attributes"]):
-                if tag == "p" and opened and self.spans[opened[-1]][0] == "p":
-                    self.spans[opened.pop()][3] = found.start()
-                dropped = tag in NO_TEXT or tag in DOUBTFUL or tag not in HOLDERS and "=" in found["attributes"] and _named(found["attributes"])
-                if dropped:
-                    self._block(parts, opened)
-                opened.append(len(self.spans))
-                self.spans.append([tag, dropped, found.start(), len(html)])
+                self._end_before(tag, found.start())
+                judged = _judged(tag, found["attributes"], bool(self.count["article"] or self.count["main"]))
+                if judged:
+                    self._block(parts)
+                self.spans.append([tag, judged, found.start(), len(html), self.opened[-1] if self.opened else -1])
+                self.opened.append(len(self.spans) - 1)
+                self.count[tag] += 1
         parts.append(html[at:])
-        self._block(parts, opened)
+        self._block(parts)
         self._keep_wrappers()
 
-    def _block(self, parts: list[str], opened: list[int], ends: bool = True) -> None:
-        if ends and parts:
-            text = SPACE.sub(" ", unescape("".join(parts))).strip()
-            if text:
-                self.blocks.append((text, tuple(opened)))
-            parts.clear()
-
-    def _keep_wrappers(self) -> None:
-        """An element that its name alone would drop stays if most of the article's text is in it."""
-        doubtful = {k for k, span in enumerate(self.spans) if span[1] and span[0] not in NO_TEXT}
-        if doubtful:
-            sure = {k for k, span in enumerate(self.spans) if span[0] in NO_TEXT}
-            size, whole = self._sizes([b for b in self._inside() if sure.isdisjoint(b[1])])
-            for k in doubtful:
-                if 2 * size.get(k, 0) > whole:
-                    self.spans[k][1] = False
-
-    def _inside(self) -> list[tuple[str, tuple[int, ...]]]:
-        """Blocks of the marked article, or all."""
-        main = self.main()
-        return self.blocks if main is None else [b for b in self.blocks if any(self.spans[k][0] == main for k in b[1])]
-
-    @staticmethod
-    def _sizes(blocks: list[tuple[str, tuple[int, ...]]]) -> tuple[dict[int, int], int]:
+    def _block(self, parts: list[str]) -> None:
+        """Ends the block whose parts were gathered."""
+        text = SPACE.sub(" ", unescape("".join(parts))).strip()
+        if text:
+            self.blocks.append((text, self.opened[-1] if self.opened else -1))
+        parts.clear()
+
+    def _close(self, first: int, at: int) -> None:
+        for k in self.opened[first:]:
+            self.spans[k][3] = at
+            self.count[self.spans[k][0]] -= 1
+        del self.opened[first:]
+
+    def _end_before(self, tag: str, at: int) -> None:
+        """Closes the element that ends because this one begins."""
+        ended, between = NEXT_ENDS.get(tag, ((), ()))
+        if any(self.count[t] for t in ended):
+            for k in range(len(self.opened) - 1, -1, -1):
+                around = self.spans[self.opened[k]][0]
+                if around in ended:
+                    return self._close(k, at)
+                if around in between:
+                    return None
+        return None
+
+    def _under(self, marked: list[bool]) -> list[bool]:
+        """Whether each element or one around it is marked."""
+        out: list[bool] = []
+        for mark, span in zip(marked, self.spans):
+            out.append(mark or span[4] >= 0 and out[span[4]])
+        return out
+
+    def _article(self, gone: list[bool]) -> list[tuple[str, int]]:
+        """Blocks outside the elements that are gone: those of the marked article, or all if the page marks none."""
+        gone = self._under(gone)
+        left = [b for b in self.blocks if b[1] < 0 or not gone[b[1]]]
+        tags = {span[0] for span, g in zip(self.spans, gone) if not g}
+        main = next((tag for tag in ("article", "main") if tag in tags), None)
+        if main is None:
+            return left
+        inside = self._under([span[0] == main for span in self.spans])
+        return [b for b in left if b[1] >= 0 and inside[b[1]]]
+
+    def _sizes(self, blocks: list[tuple[str, int]]) -> tuple[list[int], int]:
         """Length of the text in each element, and of all text."""
-        size: dict[int, int] = {}
-        for text, around in blocks:
-            for k in around:
-                size[k] = size.get(k, 0) + len(text)
+        size = [0] * len(self.spans)
+        for text, inner in blocks:
+            if inner >= 0:
+                size[inner] += len(text)
+        for k in range(len(size) - 1, -1, -1):
+            if self.spans[k][4] >= 0:
+                size[self.spans[k][4]] += size[k]
         return size, sum(len(text) for text, _ in blocks)
 
-    def main(self) -> str | None:
-        """The kind of element that holds the article, if the page marks it."""
-        tags = {span[0] for span in self.spans if not span[1]}
-        return next((tag for tag in ("article", "main") if tag in tags), None)
+    def _keep_wrappers(self) -> None:
+        """An element in doubt stays if most of the article's text is in it."""
+        if any(span[1] == IN_DOUBT for span in self.spans):
+            size, whole = self._sizes(self._article([span[1] == DROPPED for span in self.spans]))
+            for span, n in zip(self.spans, size):
+                if span[1] == IN_DOUBT:
+                    span[1] = KEPT if 2 * n > whole else DROPPED
 
     def templates(self) -> list[tuple[int, int]]:
-        """Hash and number of each subtree that may belong to a template: none that holds the article or most of its text."""
-        size, whole = self._sizes(self._inside())
+        """Hash and number of each subtree that may belong to a template: none that is dropped anyway or holds most of the text."""
+        dropped = [span[1] == DROPPED for span in self.spans]
+        size, whole = self._sizes(self._article(dropped))
+        gone = self._under(dropped)
         return [
             (xxhash.xxh64_intdigest(self.html[start:end].encode()) - (1 << 63), k)
-            for k, (tag, _, start, end) in enumerate(self.spans) if tag in TEMPLATES and 2 * size.get(k, 0) <= whole
+            for k, (tag, _, start, end, _) in enumerate(self.spans) if tag in TEMPLATES and 0 < 2 * size[k] <= whole and not gone[k]
         ]
 
     def text(self, recurring: set[int]) -> str:
-        main = self.main()
-        gone = {k for h, k in self.templates() if h in recurring} if recurring else set()
-        gone |= {k for k, span in enumerate(self.spans) if span[1] or main and span[0] == "header" and not self._within(k, main)}
-        return "\n".join(text for text, around in self._inside() if gone.isdisjoint(around))
-
-    def _within(self, k: int, tag: str) -> bool:
-        return any(s[0] == tag and s[2] < self.spans[k][2] < s[3] for s in self.spans)
+        gone = [span[1] == DROPPED for span in self.spans]
+        for h, k in self.templates() if recurring else ():
+            gone[k] = gone[k] or h in recurring
+        return "\n".join(text for text, _ in self._article(gone))
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,21 +216,23 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def extract_main_text(pages: DataFrame, least_pages: int = RECURRING_PAGES, least_share: float = RECURRING_SHARE) -> DataFrame:
+def extract_main_text(pages: DataFrame, recurring: tuple[tuple[int, float], ...] = RECURRING) -> DataFrame:
     """Main text of every page: page_id, url, text and n_chars.
 
-    `pages` has page_id, url and html. A subtree belongs to a host's template if at least `least_pages` pages
-    and `least_share` of the host's pages have it, where pages of equal text count once. Blocks are joined by a line break, white space inside a block is
-    one space, character references are decoded. A page that marks its article gives just that. Null and
+    `pages` has page_id, url and html. A subtree belongs to a host's template if, for one pair in
+    `recurring`, at least that many pages and that share of the host's pages have it; pages of equal text count once.
+    Blocks are joined by a line break, white space inside a block is one space, character references are decoded. A page that marks its article gives just that. Null and
     empty pages give an empty text; pages without a host in their url form one group.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     named = pages.select("page_id", "url", "html", host.alias("host"))
     subtrees = named.select("host", "html").mapInArrow(_subtrees, "host string, subtree long, content long").distinct()
+    fewest = min(n for n, _ in recurring)
+    often = reduce(or_, ((F.col("n") >= n) & (F.col("n") >= share * F.col("all")) for n, share in recurring))
     # Written once, as both the pages and their subtrees are read from it.
-    counts = checkpointed(subtrees.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("subtree").isNull() | (F.col("n") >= least_pages)), "subtrees")
+    counts = checkpointed(subtrees.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("subtree").isNull() | (F.col("n") >= fewest)), "subtrees")
     sizes = counts.where("subtree is null").select("host", F.col("n").alias("all"))
-    templates = counts.where("subtree is not null").join(sizes, "host").where(F.col("n") >= least_share * F.col("all"))
+    templates = counts.where("subtree is not null").join(sizes, "host").where(often)
     templates = templates.groupBy("host").agg(F.collect_list("subtree").alias("recurring"))
     return named.join(templates, "host", "left").select("page_id", "url", "html", "recurring").mapInArrow(
         _texts, "page_id long, url string, text string, n_chars long"

@@ -39,6 +39,33 @@ def test_names_do_not_take_article_text():
     assert Page(f"<form action='/'><div class='menu'>Home</div>{page}</form>").text(set()) == "Related\nSome words on it\nSearch\nMore"
 
 
+def test_headers_notices_sidebars_and_comments_go():
+    """Made-up elements around an article that no tag marks."""
+    around = (
+        "<header>Site</header>", "<div class='site-header'>Site</div>", "<div class='notice'>Closed today</div>", "<div class='comment'>First!</div>",
+        "<div class='sidebar-left'>Also</div>", "<article class='comment'><p>A comment that is much longer than all of the text it is about</p></article>",
+        "<aside><article>Read this too</article></aside>", "<ul><li class='ad'>Buy</ul>",
+    )
+    for element in around:
+        assert Page(f"<body>{element}<h1>Title</h1><p>Some words of text</p></body>").text(set()) == "Title\nSome words of text", element
+    assert Page("<article><header><h1>Title</h1></header><p>Text</p></article><article class='comment'>No</article>").text(set()) == "Title\nText"
+    assert Page("<ul><li class='ad'>Buy<li>one<li>two<ul><li>three</ul></ul>").text(set()) == "one\ntwo\nthree"
+
+
+def test_elements_that_are_never_closed():
+    for opening in ("<li>", "<td>", "<div>", "<span class='x'>"):
+        html = f"{opening}word" * 50_000
+        assert len(Page(html).text(set()).split()) == (1 if "span" in opening else 50_000)
+
+
+def test_template_of_a_small_host_goes(spark):
+    # Made-up pages: a box on each of four pages, and another on two of them.
+    box, rare = "<div class='x1'><p>Call us today</p></div>", "<div><p>Rare</p></div>"
+    rows = [(i, "http://a.example/x", f"<body>{box}{rare if i < 2 else ''}<p>Page {i} says something of its own</p></body>") for i in range(4)]
+    out = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out[0] == "Rare\nPage 0 says something of its own" and out[3] == "Page 3 says something of its own"
+
+
 def test_template_of_a_host_goes(spark):
     # Made-up pages that share a box whose names say nothing.
     box = '<div class="x1"><p>Call us today</p></div>'
