@@ -1,21 +1,23 @@
 """Related content by overlap of category sets (Jaccard), top five per item.
 
-Many items share exactly the same set of categories, so the sets are
-compared once per distinct set, not once per item: items are grouped by
-their set, pairs of distinct sets that share a category are counted (a
-category holding many sets is split into blocks across tasks), and each
-set keeps only the six smallest item ids of every neighbouring set (six, so
-that an item can skip itself). Per set, the best six (similarity, item)
-candidates are kept, and each item takes its set's list without itself. The
-per-item work is a join to a six-row list, whatever the number of items.
+Many items share exactly the same set of categories, so distinct sets are
+compared, not items. A set looks for its neighbours through its rarest
+categories first. A set that shares none of the first ``p`` of ``n`` categories
+can reach a similarity of (n - p) / n at most, so the search of a set ends once
+it knows enough items above that, and only sets still open go on to more common
+categories. A set held by more than five items ends before it starts. So the
+categories that nearly every set has are hardly ever looked up, and the number of
+compared pairs follows the rare categories instead of the square of the sets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.pairs import CHUNK_SIZE, pairs_within_groups
+from starmart.session import checkpoint_root
 
 TOP = 5
 
@@ -26,49 +28,72 @@ def _smallest(df: DataFrame, group: list[str], order: list, k: int) -> DataFrame
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 
 
-def similar_content_by_tags(rollup: DataFrame, top: int = TOP, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    sets = rollup.groupBy("content_id").agg(
-        F.array_sort(F.collect_set("ancestor_category_id")).alias("cats")
-    )
-    keyed = sets.withColumn("set_id", F.col("cats"))
-    set_sizes = keyed.select("set_id", "cats").dropDuplicates(["set_id"]).select(
-        "set_id", F.size("cats").alias("size"), F.explode("cats").alias("category_id")
-    )
-    sizes = set_sizes.select("set_id", "size").distinct()
-    shared = (
-        pairs_within_groups(set_sizes, "category_id", "set_id", chunk_size)
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("shared"))
-    )
-    both_ways = shared.select(F.col("a").alias("set_a"), F.col("b").alias("set_b"), "shared").unionByName(
-        shared.select(F.col("b").alias("set_a"), F.col("a").alias("set_b"), "shared")
-    )
-    same = sizes.select(F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"), F.col("size").alias("shared"))
-    pairs = (
-        both_ways.unionByName(same)
-        .join(sizes.select(F.col("set_id").alias("set_a"), F.col("size").alias("size_a")), "set_a")
-        .join(sizes.select(F.col("set_id").alias("set_b"), F.col("size").alias("size_b")), "set_b")
-        .withColumn(
-            "similarity",
-            F.col("shared").cast("double") / (F.col("size_a") + F.col("size_b") - F.col("shared")).cast("double"),
-        )
-    )
-    members = _smallest(keyed.select("set_id", "content_id"), ["set_id"], [F.col("content_id")], top + 1)
-    candidates = pairs.join(
-        members.select(F.col("set_id").alias("set_b"), F.col("content_id").alias("similar_content_id")), "set_b"
-    )
-    best = _smallest(
-        candidates,
-        ["set_a"],
-        [F.col("similarity").desc(), F.col("similar_content_id").asc()],
-        top + 1,
+def _category_sets(items: DataFrame) -> DataFrame:
+    """Each distinct set: its size, its categories from rare to common, its smallest item and number of items."""
+    sets = items.groupBy("cats").agg(F.min("content_id").alias("first_item"), F.count("*").alias("items"))
+    tagged = sets.select("cats", F.explode("cats").alias("category_id"))
+    common = tagged.groupBy("category_id").agg(F.count("*").alias("sets"))
+    rarest = F.transform(F.array_sort(F.collect_list(F.struct("sets", "category_id"))), lambda c: c["category_id"])
+    return sets.join(tagged.join(common, "category_id").groupBy("cats").agg(rarest.alias("rarest")), "cats")
+
+
+def _known(found: Column, above: Column) -> Column:
+    """Number of items in the found sets whose similarity is above a bound."""
+    return F.aggregate(found, F.lit(0).cast("bigint"), lambda n, s: n + F.when(s["similarity"] > above, s["items"]).otherwise(0))
+
+
+def _neighbours(searching: DataFrame, index: DataFrame, done: int, upto: int, most: int) -> DataFrame:
+    """The sets with their ``most`` best neighbours, after looking up their categories from ``done`` to ``upto``."""
+    weakest = F.when(_known(F.col("found"), F.lit(0.0)) >= most, F.array_min(F.transform("found", lambda s: s["similarity"]))).otherwise(0.0)
+    probes = searching.select(
+        "cats", "rarest", weakest.alias("weakest"), F.posexplode(F.slice("rarest", done + 1, upto - done)).alias("at", "category_id")
     )
-    ranked = (
-        keyed.select("content_id", F.col("set_id").alias("set_a"))
-        .join(best, "set_a")
-        .where(F.col("content_id") != F.col("similar_content_id"))
+    small, large = F.least(F.size("cats"), F.size("other")), F.greatest(F.size("cats"), F.size("other"))
+    # A pair counts at the first category that it shares, so it comes out once.
+    first_shared = ~F.arrays_overlap(F.slice("rarest", F.lit(1), F.col("at") + done), F.col("other"))
+    pairs = probes.join(index, "category_id").where((F.col("cats") != F.col("other")) & (small / large >= F.col("weakest")) & first_shared)
+    shared = F.size(F.array_intersect("cats", "other"))
+    new = pairs.withColumn("shared", shared).select(
+        "cats", (F.col("shared") / (small + large - F.col("shared"))).alias("similarity"), "first_item", "other", "shared", "items"
     )
-    order = Window.partitionBy("content_id").orderBy(F.col("similarity").desc(), F.col("similar_content_id").asc())
+    old = searching.select("cats", F.inline("found"))
+    # As each set comes with its smallest item, the best items lie in as many of the best sets.
+    best = _smallest(old.unionByName(new), ["cats"], [F.col("similarity").desc(), F.col("first_item")], most)
+    found = best.groupBy("cats").agg(F.collect_list(F.struct("similarity", "first_item", "other", "shared", "items")).alias("found"))
+    return searching.drop("found").join(found, "cats")
+
+
+def related_sets(sets: DataFrame, most: int) -> DataFrame:
+    """(cats, similarity, other, shared): for each set the sets, itself included, that hold its ``most`` most similar items."""
+    checkpoint_root(sets.sparkSession)
+    itself = F.struct(F.lit(1.0).alias("similarity"), "first_item", F.col("cats").alias("other"), F.size("cats").alias("shared"), "items")
+    sets = sets.checkpoint()
+    index = sets.select(F.explode("cats").alias("category_id"), F.col("cats").alias("other"), "first_item", "items")
+    state = sets.select("cats", "rarest", F.array(itself).alias("found"))
+    size, finished, done = F.size("cats"), [], 0
+    while True:
+        # The highest similarity that a set not seen yet can have.
+        bound = (size - done) / size if done else size / (size + 1)
+        ends = (size <= done) | (_known(F.col("found"), bound) >= most)
+        finished.append(state.where(ends))
+        searching = state.where(~ends)
+        if searching.isEmpty():
+            return reduce(DataFrame.unionByName, finished).select("cats", F.inline("found"))
+        upto = max(1, 2 * done)
+        state = _neighbours(searching, index, done, upto, most).checkpoint()
+        done = upto
+
+
+def similar_content_by_tags(rollup: DataFrame, top: int = TOP) -> DataFrame:
+    """The ``top`` items most similar to each item, ties to the smaller id; items without categories take no part."""
+    items = rollup.groupBy("content_id").agg(F.array_sort(F.collect_set("ancestor_category_id")).alias("cats")).where(F.size("cats") > 0)
+    # One more than asked for, so that an item can skip itself.
+    related = related_sets(_category_sets(items), top + 1).select("cats", "similarity", "other", "shared")
+    members = _smallest(items, ["cats"], [F.col("content_id")], top + 1)
+    candidates = related.join(members.select(F.col("cats").alias("other"), F.col("content_id").alias("similar_content_id")), "other")
+    best = _smallest(candidates, ["cats"], [F.col("similarity").desc(), F.col("similar_content_id")], top + 1)
+    ranked = items.join(best, "cats").where(F.col("content_id") != F.col("similar_content_id"))
+    order = Window.partitionBy("content_id").orderBy(F.col("similarity").desc(), F.col("similar_content_id"))
     return (
         ranked.withColumn("rank", F.row_number().over(order).cast("int"))
         .where(F.col("rank") <= top)

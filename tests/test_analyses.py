@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from starmart.plans import analyses as an
@@ -47,10 +49,18 @@ def test_similar_content_matches_brute_force(spark, data_root, folder):
     assert_matches(an.similar_content_by_tags(spark, base), base, an.SIMILAR_CONTENT_BY_TAGS_SQL)
 
 
-def test_similar_content_with_small_blocks_matches_brute_force(spark, data_root):
+def test_similar_sets_match_brute_force(spark):
+    """Made-up tags: one category in every set, some rare ones, sets with many items and a set like no other."""
     from starmart.operators.similarity import similar_content_by_tags
-    from starmart.plans.inputs import Warehouse
 
-    base = f"{data_root}/sf0.1"
-    df = similar_content_by_tags(Warehouse(spark, base).rollup, 5, chunk_size=3)
-    assert_matches(df, base, an.SIMILAR_CONTENT_BY_TAGS_SQL)
+    draw = random.Random(5)
+    tags = {i: {0} | {draw.choice((1, 2, 3, draw.randrange(4, 60))) for _ in range(draw.randrange(6))} for i in range(400)}
+    tags |= {i: {0, 1} for i in range(400, 420)} | {500: {900}, 501: {900, 901}, 502: {902}}
+    rows = [(i, c) for i, cats in tags.items() for c in cats]
+    expected = set()
+    for a, mine in tags.items():
+        near = sorted((-len(mine & other) / len(mine | other), b, len(mine & other)) for b, other in tags.items() if b != a and mine & other)
+        expected |= {(a, rank, b, -s, shared) for rank, (s, b, shared) in enumerate(near[:5], 1)}
+    found = similar_content_by_tags(spark.createDataFrame(rows, "content_id long, ancestor_category_id long"))
+    assert {tuple(r) for r in found.collect()} == expected
+    assert similar_content_by_tags(spark.createDataFrame([], "content_id long, ancestor_category_id long")).count() == 0
