@@ -118,6 +118,7 @@ def run_event_stream(
         for sink in sinks:
             tables.update(sink(batch))
         store.publish(tables, meta={"batch_id": batch_id, "clock": clock.isoformat() if clock else None})
+        store.discard_working_tables()
 
     query = (
         first_copies(landing_stream(spark, landing_dir, files_per_trigger))
@@ -146,6 +147,12 @@ def read_segments(store: SnapshotStore, name: str, schema) -> DataFrame:
     return store.spark.read.schema(schema).parquet(*folders)
 
 
+def span_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Stored rows within the range of the new rows' dates or times, so a scan skips the files of all others."""
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(F.lit(low), F.lit(high))) if low is not None else stored.limit(0)
+
+
 def compact_segments(store: SnapshotStore, name: str, schema) -> DataFrame:
     """Fold an append-only table's per-batch folders into one folder.
 
@@ -205,7 +212,7 @@ def daily_active_users_sink(batch: Batch) -> dict:
     staged = batch.new_events.select(F.to_date("event_ts").alias("event_date"), "user_id", "event_id")
     pairs = staged.select("event_date", "user_id").distinct()
     schema = "event_date date, user_id bigint"
-    seen = read_segments(store, DAU_PAIRS, schema)
+    seen = span_of(read_segments(store, DAU_PAIRS, schema), pairs, "event_date")
     fresh_pairs = pairs.join(seen, ["event_date", "user_id"], "left_anti")
     counts = staged.groupBy("event_date").agg(F.count(F.lit(1)).alias("events"))
     p = store.write(fresh_pairs, DAU_PAIRS)
@@ -263,18 +270,18 @@ def live_window_sink(batch: Batch) -> dict:
         F.count(F.lit(1)).alias("events"), F.sum("time_spent_seconds").cast("bigint").alias("time_spent_seconds")
     )
     users = rows.select("content_id", "window_start", "user_id").distinct()
-    seen = read_segments(store, WIN_USERS, "content_id bigint, window_start timestamp, user_id bigint")
+    seen = span_of(read_segments(store, WIN_USERS, "content_id bigint, window_start timestamp, user_id bigint"), users, "window_start")
     fresh = users.join(seen, ["content_id", "window_start", "user_id"], "left_anti")
     out = {
         WIN_PARTS: {"segments": segments(store, WIN_PARTS) + [store.write(parts, WIN_PARTS)]},
         WIN_USERS: {"segments": segments(store, WIN_USERS) + [store.write(fresh, WIN_USERS)]},
     }
     if batch.clock is not None:
-        close = F.col("window_end") + F.expr(f"INTERVAL {CLOSE_AFTER_SECONDS} SECONDS")
-        lo = batch.clock_before
-        closing = close <= F.lit(batch.clock)
-        if lo is not None:
-            closing = closing & (close > F.lit(lo))
+        # Compared by their start, which both tables hold, so that scans skip windows closed before.
+        open_for = dt.timedelta(seconds=WINDOW_SECONDS + CLOSE_AFTER_SECONDS)
+        closing = F.col("window_start") <= F.lit(batch.clock - open_for)
+        if batch.clock_before is not None:
+            closing = closing & (F.col("window_start") > F.lit(batch.clock_before - open_for))
         totals = _window_totals(store, out)
         closed = store.write(totals.where(closing), WIN_CLOSED)
         out[WIN_CLOSED] = {"segments": segments(store, WIN_CLOSED) + [closed]}
