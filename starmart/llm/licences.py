@@ -106,6 +106,8 @@ NAMED = {
     "CC0-1.0": "cc0 1 0|cc0|creative commons zero|creative commons cc0",
     "Unlicense": "unlicense",
     "WTFPL": "wtfpl",
+    "PostgreSQL": "postgresql license",
+    "PSF-2.0": "python software foundation license|psf license",
 }
 for _short, _long in _GNU.items():
     for _version in ("3.0", "2.1", "2.0") if _short == "LGPL" else ("3.0",) if _short == "AGPL" else ("3.0", "2.0"):
@@ -139,17 +141,16 @@ for _licence in NAMED:
 NAMES = {name: SHORT[licence] for licence, names in NAMED.items() for name in names.split("|")}
 _NAME = "(?:" + "|".join(sorted(NAMES, key=len, reverse=True)) + r")\b"
 NOTICE = re.compile(
-    r"(?<!\bnot )\b(?:(?:licensed|released|distributed|available|published|provided|covered|redistributed|used) (?:under|by)|subject to|spdx license identifier)"
+    r"(?:^license(?: is)?|(?<!\bnot )\b(?:(?:licensed|released|distributed|available|published|provided|covered|redistributed|used) (?:under|by)|(?:is|are) under|subject to|spdx license identifier))"
     rf" (?:either (?:of )?)?(?:(?:the )?terms (?:and conditions )?of )?(?:(?:the|a|an) )?(?:{_NAME}(?: license)?(?: (?:only|or later))?(?: (?:or|and)(?: the)? (?={_NAME}))?)+"
 )
 NAME = re.compile(rf"\b{_NAME}")
 # Every known sentence and notice holds one of these words.
 HINT = (
     r"(?i)licen[sc]e|permission|warrant|redistribut|free software|free and unencumbered|rights reserved|advertising materials|may not be used to endorse"
-    r"|\bCC0\b|(?:released|distributed|available|published|provided|covered|used)\s+(?:under|by)\b|subject\s+to\b"
+    r"|\bCC0\b|(?:released|distributed|available|published|provided|covered|used)\s+(?:under|by)\b|subject\s+to\b|\b(?:is|are)\s+under\b"
 )
 GAP = 3
-MOST_LINES = 12
 NOTICE_LINES = 3
 WORDS = re.compile(r"[^\W_]+")
 BREAKS = re.compile(r"(?<=[.:;!?])\s+|\s*\n\s*")
@@ -167,6 +168,8 @@ VARIABLE = [
     for name, forms in SENTENCES.items() for form in forms.split("|") if "*" in form
 ]
 HEADS = tuple(head for head, _, _ in VARIABLE)
+# No sentence with variable parts is longer, whatever stands in them; longer words than usual are allowed for.
+MOST_LETTERS = 1000
 LIST_MARK = re.compile(r"^(?:\d|[a-z]|i+) (?=redistributions|neither|all advertising|the name)")
 OPENINGS = {" ".join(k.split()[: n + 1]) for k in [*KNOWN, *HEADS] for n in range(len(k.split()))}
 ORDERED = sorted(((tuple(r.split()), licence) for licence, rules in RULES.items() for r in rules), key=lambda r: -len(r[0]))
@@ -190,17 +193,17 @@ def notices(parts: list[str], at: int) -> list[tuple[int, int, str]]:
 def known_sentences(text: str) -> list[tuple[int, int, str]]:
     """(first, last, identifier) of the known sentences and notices, by number of the text's lines and sentences.
 
-    A sentence may run over several lines.
+    A sentence may run over any number of lines.
     """
     parts, found, at = [normalised(p) for p in BREAKS.split(text)], [], 0
     while at < len(parts):
         joined, best = "", None
-        for end in range(at, min(len(parts), at + MOST_LINES)):
+        for end in range(at, len(parts)):
             joined = f"{joined} {parts[end]}".strip() if end > at else LIST_MARK.sub("", parts[at], count=1)
             name = KNOWN.get(joined) or next((n for head, whole, n in VARIABLE if joined.startswith(head) and whole.fullmatch(joined)), None)
             if name:
                 best = (at, end, name)
-            if joined not in OPENINGS and not joined.startswith(HEADS):
+            if joined not in OPENINGS and not (len(joined) <= MOST_LETTERS and joined.startswith(HEADS)):
                 break
         if best and parts[at]:
             found.append(best)
@@ -214,23 +217,31 @@ def known_sentences(text: str) -> list[tuple[int, int, str]]:
 def licences(text: str) -> list[tuple[str, str, int, int]]:
     """(licence, rule, first, last sentence) of every match, in text order."""
     sentences, out = known_sentences(text), []
-    while sentences:
-        for rule, licence in ORDERED:
-            used = [0]
-            for name in rule[1:]:
-                later = [i for i in range(used[-1] + 1, len(sentences)) if sentences[i][0] - sentences[used[-1]][1] <= GAP + 1 and sentences[i][2] == name]
-                if not later:
-                    break
-                used.append(later[0])
-            if sentences[0][2] == rule[0] and len(used) == len(rule):
-                out.append((licence, " ".join(rule), sentences[0][0], sentences[used[-1]][1]))
-                sentences = [s for i, s in enumerate(sentences) if i not in used]
+    taken = [False] * len(sentences)
+    for first, (start, _, name) in enumerate(sentences):
+        for rule, licence in ORDERED if not taken[first] else ():
+            used = _in_order(sentences, taken, first, rule) if rule[0] == name else None
+            if used:
+                out.append((licence, " ".join(rule), start, sentences[used[-1]][1]))
+                for i in used:
+                    taken[i] = True
                 break
-        else:
-            sentences = sentences[1:]
     return out
 
 
+def _in_order(sentences: list[tuple[int, int, str]], taken: list[bool], first: int, rule: tuple[str, ...]) -> list[int] | None:
+    """The sentences that keep a rule, beginning with the first, with at most `GAP` others between two of them."""
+    used = [first]
+    for name in rule[1:]:
+        i = used[-1] + 1
+        while i < len(sentences) and sentences[i][0] - sentences[used[-1]][1] <= GAP + 1 and (taken[i] or sentences[i][2] != name):
+            i += 1
+        if i == len(sentences) or sentences[i][0] - sentences[used[-1]][1] > GAP + 1:
+            return None
+        used.append(i)
+    return used
+
+
 def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [(doc_id, *match) for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()) for match in licences(text)]

@@ -1,4 +1,5 @@
 import re
+import textwrap
 
 from starmart.llm.licences import HINT, SENTENCES, document_licences, licences, scan_licences
 
@@ -25,6 +26,13 @@ def test_full_texts_over_wrapped_lines():
     assert licences(SENTENCES["mit-as-is"]) == [] and licences("The license of a driver. Permission denied") == []
 
 
+def test_narrow_lines_and_many_notices():
+    mit = ". ".join(SENTENCES[k] for k in ("mit-grant", "mit-condition", "mit-as-is")) + "."
+    assert [m[0] for m in licences(textwrap.fill(mit, 20))] == ["MIT"]
+    assert len(licences("Released under the MIT License.\n" * 20_000)) == 20_000
+    assert licences("The name of\n" * 5_000) == []
+
+
 def test_names_and_subjects_vary():
     bsd = "\n".join(f"{n}. {SENTENCES[k]}." for n, k in enumerate(("bsd-grant", "bsd-source", "bsd-binary")))
     names = "may be used to endorse or promote products derived from\nthis software without specific prior written permission."
@@ -40,6 +48,11 @@ def test_names_and_subjects_vary():
         "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0 which accompanies this distribution": ["EPL-2.0"],
         "Released under GPLv3": ["GPL-3.0"],
         "Photos are available under CC BY-NC-SA 3.0.": ["CC-BY-NC-SA-3.0"],
+        "The code is under the MIT license.": ["MIT"],
+        "License: MIT": ["MIT"],
+        'license = "Apache-2.0"': ["Apache-2.0"],
+        "Licensed under the PostgreSQL License.": ["PostgreSQL"],
+        "She has a driver's license. MIT is a school.": [],
     }.items():
         assert [m[0] for m in licences(text)] == want, text
         assert not want or re.search(HINT, text)
