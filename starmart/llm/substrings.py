@@ -263,9 +263,10 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_matched(window), "anchor long, content long, bits long")
     )
+    # Repeated rows have one key, so each place comes once for all of them.
     alike = repeated.where("not mixed").select(*key, "start", F.expr("shiftleft(1L, windows) - 1").alias("bits"))
     partly = repeated.where("mixed").join(shards, ["anchor", "content"]).where("bits != 0").select(*key, "start", "bits")
-    return alike.unionByName(partly).groupBy(*key).agg(F.collect_list(F.struct("start", "bits")).alias("spans"))
+    return alike.unionByName(partly).groupBy(*key).agg(F.collect_set(F.struct("start", "bits")).alias("spans"))
 
 
 def _with(documents: DataFrame, found: DataFrame, how: str) -> DataFrame:

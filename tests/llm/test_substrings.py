@@ -65,3 +65,10 @@ def test_keeps_other_columns_and_untouched_texts(spark):
     assert {(r.doc_id, r.text, r.anchor, r.n_removed) for r in out.collect()} == {
         (1, "", "x", 50), (2, "start", None, 50), (3, "left  alone\n", "z", 0), (None, None, "n", 0)}
     assert remove_repeated_passages(out.limit(0)).count() == 0
+
+
+def test_many_repeated_rows(spark):
+    """Made-up rows that are all alike: what is known of a place must not grow with their number."""
+    text = " ".join(f"w{i}" for i in range(120))
+    rows = spark.range(5000).selectExpr("7L AS doc_id", f"'{text}' AS text")
+    assert {(r.n_words, r.n_removed) for r in passage_digest(rows).collect()} == {(120, 120)}
