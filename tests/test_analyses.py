@@ -64,3 +64,16 @@ def test_similar_sets_match_brute_force(spark):
     found = similar_content_by_tags(spark.createDataFrame(rows, "content_id long, ancestor_category_id long"))
     assert {tuple(r) for r in found.collect()} == expected
     assert similar_content_by_tags(spark.createDataFrame([], "content_id long, ancestor_category_id long")).count() == 0
+    # Pairs of one category dealt over many tasks.
+    found = similar_content_by_tags(spark.createDataFrame(rows, "content_id long, ancestor_category_id long"), per_task=500)
+    assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_pairs_of_a_common_category_are_dealt_over_tasks(spark):
+    from starmart.operators.similarity import _dealt
+
+    probes = spark.range(1000).selectExpr("id AS set_id", "7L AS category_id")
+    index = spark.range(1000).selectExpr("id AS other", "7L AS category_id")
+    left, right = _dealt(probes, index, 50_000)
+    blocks = left.join(right, ["category_id", "block"]).groupBy("block").count().collect()
+    assert sum(r["count"] for r in blocks) == 1_000_000 and max(r["count"] for r in blocks) < 100_000
