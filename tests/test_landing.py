@@ -44,6 +44,19 @@ def test_files_that_overlap_in_time_lose_no_event(spark, tmp_path):
     assert sorted(r.event_id for r in kept.collect()) == [1, 2, 3, 4, 5, 6]
 
 
+def test_new_events_are_stored_once(spark, tmp_path):
+    folder, tables = str(tmp_path / "landing"), []
+    land(spark, folder, 1, [(1, 0), (2, 30)])
+    land(spark, folder, 2, [(3, 40), (1, 41)])
+
+    def listed(batch):
+        tables.append(sorted(os.listdir(tmp_path / "store" / "data")))
+        return {}
+
+    events.run_event_stream(spark, folder, str(tmp_path / "store"), str(tmp_path / "state"), [events.dedup_sink, listed])
+    assert tables == [[events.NEW_EVENTS]] * 2
+
+
 @pytest.mark.parametrize("size", [5_000, 100_000])
 def test_long_quoted_fields(spark, size):
     text = 'x,""' * (size // 4)
