@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from starmart.session import work_dir
 
+KEY_BITS = 1 << 27
+
 
 def checkpointed(frame: DataFrame, name: str = "step") -> DataFrame:
     """Writes the rows once to the cluster's shared checkpoint folder and reads them from there."""
@@ -23,6 +25,22 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
 
 
+def split_by_key(documents: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents whose text_key may be among those of `keys`, and those whose text_key is surely not.
+
+    A join with `keys` then shuffles the first part's texts alone. Every task gets a bitmap of hashed keys: 16 MB at most,
+    however many keys there are. A key that shares its bit with another only puts more documents in the first part.
+    """
+    place = F.pmod("text_key", F.lit(KEY_BITS))
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    places = keys.select(part.alias("_part"), bit.alias("bit")).repartition("_part")
+    bitmaps = places.groupBy("_part").agg(F.bitmap_construct_agg("bit").alias("_bits"))
+    marked = documents.withColumn("_part", part).join(F.broadcast(bitmaps), "_part", "left")
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return marked.where(found).drop("_part", "_bits"), marked.where(~found).drop("_part", "_bits")
+
+
 def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     """The rows with the largest n, at most `limit` of them: all whose n passes a common bound.
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.common import checkpointed, components, in_blocks, keyed_texts
+from starmart.llm.common import checkpointed, components, in_blocks, keyed_texts, split_by_key
 from starmart.llm.words import MULTIPLIER, Words, mix, ngrams, text_slices
 
 OTHER_ORDERS = 2
@@ -253,8 +253,9 @@ def _grouped(documents: DataFrame, size: int, percent: int) -> DataFrame:
     chosen = likely.groupBy("member", F.col("chosen.text_key").alias("_key"), F.col("chosen.doc_id").alias("_id")).agg(
         F.collect_list("band").alias("bands")
     )
+    listed, _ = split_by_key(texts, likely.select("chosen.text_key"))
     whole = checkpointed(
-        texts.join(chosen, (texts["text_key"] == chosen["_key"]) & texts["doc_id"].eqNullSafe(chosen["_id"]))
+        listed.join(chosen, (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
         .select("member", "bands", "text").mapInArrow(_whole_sets(size), "member long, bands array<int>, tokens binary"),
         "sets",
     )
@@ -308,8 +309,9 @@ def drop_near_copies(documents: DataFrame, size: int = 5, percent: int = 80) ->
     marked = checkpointed(ranked.where("not chosen or copies > 1").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "chosen"), "marked")
     keyed = keyed_texts(documents.select(F.struct(*map(_quoted, columns)).alias("row"), "doc_id", "text"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
-    single = keyed.join(marked, same, "left_anti").select("row")
-    repeated = keyed.join(marked.where("chosen"), same).groupBy("doc_id", "text_key").agg(F.first("row").alias("row")).select("row")
+    listed, others = split_by_key(keyed, marked.select(F.col("_key").alias("text_key")))
+    single = others.select("row").unionByName(listed.join(marked, same, "left_anti").select("row"))
+    repeated = listed.join(marked.where("chosen"), same).groupBy("doc_id", "text_key").agg(F.first("row").alias("row")).select("row")
     return single.unionByName(repeated).select("row.*")
 
 
