@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import checkpointed, grouped_rows, keyed_texts
+from starmart.llm.common import checkpointed, grouped_rows, keyed_texts, split_by_key
 from starmart.llm.words import MULTIPLIER, Words, mix, ngrams, text_slices
 
 WINDOW = 35
@@ -255,8 +255,9 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     repeated = checkpointed(anchored.join(checkpointed(counts, "anchors"), "anchor"), "stretches")
     key = ["doc_id", "text_key"]
     wanted = repeated.where("mixed").groupBy(*key).agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    listed, _ = split_by_key(documents, repeated.where("mixed"))
     shards = (
-        _with(documents, wanted, "inner")
+        _with(listed, wanted, "inner")
         .select("text", "starts")
         .mapInArrow(_contents(window), "anchor long, content long, words binary")
         .groupBy("anchor", "content").agg(F.first("words").alias("words"), F.count("*").alias("copies"))
@@ -276,6 +277,13 @@ def _with(documents: DataFrame, found: DataFrame, how: str) -> DataFrame:
     return documents.join(other, on, how).drop("_id", "_key")
 
 
+def _with_spans(documents: DataFrame, window: int) -> DataFrame:
+    """Adds `repeated_spans`, null where a document has none; only texts that may have some are shuffled."""
+    spans = checkpointed(repeated_spans(documents, window), "spans")
+    listed, others = split_by_key(documents, spans)
+    return _with(listed, spans, "left").unionByName(others, allowMissingColumns=True)
+
+
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Documents without the words that lie in a passage of `window` words found anywhere else.
 
@@ -287,7 +295,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     rest = documents.drop("n_words", "n_removed", "spans")
     keyed = keyed_texts(rest)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema if f.name != "text")
-    joined = _with(keyed, repeated_spans(keyed, window), "left")
+    joined = _with_spans(keyed, window)
     out = joined.mapInArrow(_removed(window, True), f"{fields}, text string, n_words long, n_removed long")
     return out.select(*rest.columns, "n_words", "n_removed")
 
@@ -295,7 +303,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
 def passage_digest(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document: n_words, n_removed and the SHA-256 of the kept words joined by one space."""
     keyed = keyed_texts(documents.select("doc_id", "text"))
-    return _with(keyed, repeated_spans(keyed, window), "left").mapInArrow(
+    return _with_spans(keyed, window).mapInArrow(
         _removed(window, False), "doc_id long, n_words long, n_removed long, kept_sha256 string"
     )
 
