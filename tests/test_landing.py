@@ -57,6 +57,17 @@ def test_new_events_are_stored_once(spark, tmp_path):
     assert tables == [[events.NEW_EVENTS]] * 2
 
 
+def test_the_landing_monitor_keeps_only_ids_and_times(spark, tmp_path):
+    folder = str(tmp_path / "landing")
+    land(spark, folder, 1, [(1, 0), (2, 30), (1, 31)])
+    land(spark, folder, 2, [(3, 61), (1, 62)])
+    store = events.run_landing_monitor(spark, folder, str(tmp_path / "store"), str(tmp_path / "state"))
+    stored = spark.read.parquet(*events.segments(SnapshotStore(spark, f"{store.root}/first_copies"), "events"))
+    assert stored.columns == ["event_id", "ingested_ts"]
+    found = events.landing_monitor_result(store).orderBy("hour_start").collect()
+    assert [(r.rows, r.repeated_ids) for r in found] == [(3, 1), (2, 1)]
+
+
 @pytest.mark.parametrize("size", [5_000, 100_000])
 def test_long_quoted_fields(spark, size):
     text = 'x,""' * (size // 4)
